@@ -62,19 +62,17 @@ def _sub(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def present(doc: Column, path: str) -> Column:
-    """The path exists and does not hold JSON null."""
-    sub = _sub(doc, path)
-    return sub.isNotNull() & ~F.is_variant_null(sub)
+def text(doc: Column, path: str) -> Column:
+    """The value at path as text: strings as written, other values as JSON.
 
+    NULL when the path is missing or holds JSON null.
+    """
+    return F.try_variant_get(doc, path, "string")
 
-def text(doc: Column, path: str) -> Column:
-    """The value at path as text: strings as written, other values as JSON."""
-    sub = _sub(doc, path)
-    return F.when(
-        present(doc, path),
-        F.coalesce(F.try_variant_get(doc, path, "string"), F.to_json(sub)),
-    )
+
+def present(doc: Column, path: str) -> Column:
+    """The path exists and does not hold JSON null."""
+    return text(doc, path).isNotNull()
 
 
 def username(doc: Column, path: str) -> Column:
@@ -95,7 +93,7 @@ def amount(doc: Column, path: str) -> Column:
 def bad_amount(doc: Column, path: str) -> Column:
     """Present, not null, not '' and still not a decimal(18,4)."""
     value = text(doc, path)
-    return present(doc, path) & (value != "") & amount(doc, path).isNull()
+    return value.isNotNull() & (value != "") & decimal_of_text(value).isNull()
 
 
 def timestamp_of_text(value: Column) -> Column:

@@ -238,12 +238,24 @@ def adapt(routed: DataFrame, layout_name: str, extra: list[str] | None = None) -
 
 
 def adapt_game_tx(routed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Union of the game-transaction layouts, one row per mapped record."""
-    parts = [adapt(routed, name, extra) for name in GAME_LAYOUTS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Rows of all game-transaction layouts, mapped in one pass.
+
+    Each staging column is a CASE over the record's layout, so a record is
+    converted once by its own field map and the three layouts share one
+    scan and one projection.
+    """
+    doc = F.col("doc")
+    adapter = F.col("adapter")
+    keep = list(LINEAGE) + list(extra or [])
+    cols = []
+    for name, dtype in GAME_TX_COLUMNS:
+        value = None
+        for layout_name in GAME_LAYOUTS:
+            expr = LAYOUTS[layout_name].column(doc, name, dtype)
+            value = F.when(adapter == layout_name, expr) if value is None else value.when(adapter == layout_name, expr)
+        cols.append(value.cast(dtype).alias(name))
+    rows = routed.filter(adapter.isin(list(GAME_LAYOUTS)) & F.col("is_json") & (F.col("source_entity") == "gameTx"))
+    return rows.select(*keep, *cols)
 
 
 def game_key_columns(doc: Column, adapter: Column) -> dict[str, Column]:

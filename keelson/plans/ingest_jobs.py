@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.fingerprint import fingerprint_columns
 from keelson.plans.context import Context
-from keelson.session import work_dir
+from keelson.session import local_path, work_dir
 from keelson.sources import files, landed, paths, queue
 
 
@@ -68,7 +68,8 @@ class RawStore:
 
     def _existing(self, name: str) -> DataFrame | None:
         path = self._path(name)
-        if "://" not in path and not os.path.exists(os.path.join(path, "_SUCCESS")):
+        local = local_path(path)
+        if local is not None and not os.path.exists(os.path.join(local, "_SUCCESS")):
             return None
         return self.spark.read.parquet(path)
 

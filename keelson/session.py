@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing JSON payloads costs far more CPU per byte than moving them, so
+    # post-shuffle partitions are kept smaller than Spark's 64 MB default.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A repeated JSON key keeps its last value, as JSON readers commonly do.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -37,6 +41,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -64,12 +69,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of a folder URI, or None for remote stores."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:") :].lstrip("/")
+    if ":" in path.split("/", 1)[0]:
+        return None
+    return path
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """A new, unique folder under the checkpoint root for one job run.
+
+    Returned as a plain path when the root is on the local file system (as
+    in tests), otherwise as the store's URI.
+    """
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+        return local
     return path
 
 

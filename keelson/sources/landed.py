@@ -35,9 +35,12 @@ def data_objects(objects: DataFrame) -> DataFrame:
 def scan_jsonl_gz(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per record of every listed data file, with its stripped payload.
 
-    Blank lines are dropped before the de-duplicating shuffle, and the
-    shuffle is keyed by (bucket, key, line) so that one hot bucket or one
-    very large file still spreads over all partitions.
+    Blank lines are dropped before the de-duplicating shuffle, which is keyed
+    by (bucket, key, line) so that one hot bucket or one very large file
+    still spreads over all partitions.  The payload stays out of the
+    grouping key on purpose: filters on the parsed payload then run after
+    the shuffle, spread over every partition, instead of being pushed into
+    the scan tasks of the line files.
     """
     records = (
         lines.filter(is_data_file(F.col("s3_key")))
