@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import control, extract, reconcile
 from keelson.plans.context import Context
+from keelson.session import cut_lineage
 from keelson.sources import files
 
 FEED = control.FEED
@@ -40,12 +41,14 @@ def pull_cycle(
     windows = control.pull_window(worklist, as_of)
     resolved = control.pull_config_resolve(ctx.feed_configs, ctx.batch_rules)
     batches = control.batch_register(windows, resolved).filter(F.col("requested_from") < F.col("requested_to"))
-    pages = fetch_pages(batches)
-    done = extract.page_completeness(pages)
-    ledger = batches.drop("pagination_complete").join(done, "batch_id", "left").withColumns(
+    # Pages are fetched exactly once: the provider is called by this job, not
+    # by every later step that reads the pages.
+    pages = cut_lineage(fetch_pages(batches))
+    done = extract.page_completeness(pages).withColumn("_fetched", F.lit(True))
+    ledger = batches.drop("pagination_complete", "status").join(done.drop("status"), "batch_id", "left").withColumns(
         {
-            "status": F.when(~F.coalesce(F.col("api_success"), F.lit(False)), F.lit("failed"))
-            .when(F.col("records_fetched") == 0, F.lit("api_empty"))
+            "status": F.when(F.col("_fetched").isNotNull() & ~F.col("api_success"), F.lit("failed"))
+            .when(F.col("_fetched").isNull() | (F.col("records_fetched") == 0), F.lit("api_empty"))
             .otherwise(F.lit("s3_written")),
             "pagination_complete": F.coalesce(F.col("pagination_complete"), F.lit(False)),
             "api_record_count": F.coalesce(F.col("records_fetched"), F.lit(0)).cast("int"),

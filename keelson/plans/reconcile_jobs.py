@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.keys import business_key
+from keelson.functions.keys import business_key as make_business_key
 from keelson.operators import reconcile
 from keelson.plans.context import Context
 
@@ -71,7 +71,7 @@ def source_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.source_batch_keys(ctx.records, ctx.routes, ctx.batch_runs)
 
 
-def business_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised business key of every final game row."""
     final = Context(spark, tables_dir).final_game_tx
-    return final.select("id", business_key(F.col("brand"), F.col("platform"), F.col("external_id")).alias("business_key"))
+    return final.select("id", make_business_key(F.col("brand"), F.col("platform"), F.col("external_id")).alias("business_key"))
