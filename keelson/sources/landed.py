@@ -32,24 +32,29 @@ def data_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def scan_jsonl_gz(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """One row per record of every listed data file, with its stripped payload.
-
-    Blank lines are dropped before the de-duplicating shuffle, which is keyed
-    by (bucket, key, line) so that one hot bucket or one very large file
-    still spreads over all partitions.  The payload stays out of the
-    grouping key on purpose: filters on the parsed payload then run after
-    the shuffle, spread over every partition, instead of being pushed into
-    the scan tasks of the line files.
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines of data files, one row per (bucket, key, line).
+
+    The lines are hash-partitioned by (bucket, key, line) first, so that the
+    de-duplication (copies of a line are whole-row copies) needs no second
+    shuffle and its sort runs on every partition, and one hot bucket or one
+    very large file still spreads over all of them.  The payload stays out
+    of the grouping key on purpose: filters on the parsed payload then run
+    after the shuffle instead of being pushed into the scan tasks.
     """
-    records = (
+    return (
         lines.filter(is_data_file(F.col("s3_key")))
         .select("s3_bucket", "s3_key", "line_no", strip_ws(F.col("line")).alias("payload"))
         .filter(F.col("payload") != "")
+        .repartition(*LINE_KEY)
         .dropDuplicates(LINE_KEY)
     )
+
+
+def scan_jsonl_gz(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row per record of every listed data file, with its stripped payload."""
     files = data_objects(objects).select("s3_bucket", "s3_key", "last_modified")
-    return records.join(files, FILE_KEY, "inner")
+    return _data_lines(lines).join(files, FILE_KEY, "inner")
 
 
 def with_lineage(records: DataFrame) -> DataFrame:
@@ -74,13 +79,28 @@ def with_lineage(records: DataFrame) -> DataFrame:
     )
 
 
+def lineage_files(objects: DataFrame) -> DataFrame:
+    """Listed data files whose key has lineage, with that lineage.
+
+    Keys are parsed once per file here rather than once per line.
+    """
+    return with_lineage(data_objects(objects)).select(
+        "s3_bucket", "s3_key", "last_modified", "brand_key", "source_entity", "batch_id", "key_run_type"
+    )
+
+
+def records_with_lineage(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Records of data files whose key has lineage, with that lineage."""
+    return _data_lines(lines).join(lineage_files(objects), FILE_KEY, "inner")
+
+
 def parsed_records(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Records with lineage and ``doc``, the payload as a VARIANT object.
 
     ``doc`` is NULL unless the payload is exactly one JSON object.  It is
     computed after the shuffle so that only text crosses the network.
     """
-    records = with_lineage(scan_jsonl_gz(lines, objects))
+    records = records_with_lineage(lines, objects)
     return records.withColumn("doc", json_object(F.col("payload"))).withColumn("is_json", F.col("doc").isNotNull())
 
 
