@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import adapters, quality, reconcile
-from keelson.session import Tables
+from keelson.session import Tables, materialize
 from keelson.sources import landed
 
 
@@ -30,8 +30,14 @@ class Context(Tables):
 
     @cached_property
     def records(self) -> DataFrame:
-        """Records with lineage and the parsed payload (``doc``)."""
-        return landed.parsed_records(self.landed_lines, self.landed_objects)
+        """Records with lineage and the parsed payload (``doc``).
+
+        Most jobs read the records along several branches (validation, keys,
+        counts, the upsert).  They are materialised once in the checkpoint
+        folder, as a raw-event table would be, so that the scan, the
+        de-duplicating shuffle and the JSON parse run once per job.
+        """
+        return materialize(landed.parsed_records(self.landed_lines, self.landed_objects), "records")
 
     @cached_property
     def checked(self) -> DataFrame:

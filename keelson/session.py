@@ -104,6 +104,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as a Parquet table in the shared checkpoint folder and read it back.
+
+    Unlike an RDD checkpoint, the written table is columnar, carries size
+    statistics for the optimizer and splits into as many read tasks as its
+    size calls for.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Tables:
     """Lazy access to a folder holding one Parquet file or folder per table."""
 
