@@ -164,14 +164,9 @@ def _not_in(col: str, values: list[str]) -> Column:
 
 
 def _duplicate_feeds(df: DataFrame, table: str, id_col: str) -> DataFrame:
-    counted = df.withColumn("_n", F.count(F.lit(1)).over(_feed_window()))
-    return _violations(counted, table, id_col, "unique_feed", F.col("_n") > 1)
-
-
-def _feed_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*FEED)
+    """Rows whose feed appears more than once; feed tables are small."""
+    dupes = df.groupBy(*FEED).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+    return _violations(df.join(F.broadcast(dupes), FEED, "left_semi"), table, id_col, "unique_feed", F.lit(True))
 
 
 def constraint_violations(
@@ -184,7 +179,8 @@ def constraint_violations(
     """One row per (table, row, rule) broken in the control tables.
 
     Control tables hold one row per feed or batch, so the feed-uniqueness
-    window is small; the foreign-key check is an anti join on batch id.
+    count is a small aggregate; the foreign-key check is an anti join on
+    batch id.
     """
     parts = [
         _violations(batch_runs, "batch_runs", "batch_id", "run_type_enum", _not_in("run_type", RUN_TYPES)),

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators import control, extract, reconcile
+from keelson.operators import control, extract
 from keelson.plans.context import Context
 from keelson.session import cut_lineage
 from keelson.sources import files
@@ -63,8 +63,8 @@ def pull_cycle(
         ledger,
     )
     files.write_landing(rows, landing_root)
-    written = files.written_batch_counts(landing_root_spark(ctx), landing_root)
-    sums = files.file_checksums(landing_root_spark(ctx), landing_root)
+    written = files.written_batch_counts(ctx.spark, landing_root)
+    sums = files.file_checksums(ctx.spark, landing_root)
     first = sums.groupBy("batch_id").agg(F.min(F.struct("path", "file_name")).alias("_f")).select(
         "batch_id", F.col("_f.file_name").alias("file_name"), F.col("_f.path").alias("s3_key")
     )
@@ -88,9 +88,6 @@ def pull_cycle(
     )
 
 
-def landing_root_spark(ctx: Context):
-    return ctx.spark
-
 
 def lookback_reconcile(ctx: Context, as_of: dt.datetime) -> DataFrame:
     """Each rolling-lookback slice of each enabled rule, and its reconciliation.
