@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import host_rules, packing, replication, sharding, syncmers
+from keelson.llm import host_rules, license_scan, lsh_forest, packing, replication, sharding, syncmers
 from keelson.llm.text import utf8_bytes
 from keelson.session import materialize
 
@@ -51,6 +51,13 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("record.doc_id", "measured.*", "base_failed", "kept", "host_rate")
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to; its smallest id is kept."""
+    grouped = lsh_forest.near_duplicates(table(spark, tables_dir, "documents"))
+    kept = F.col("record.doc_id").eqNullSafe(F.col("component_id"))
+    return grouped.select("record.doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 4096 tokens."""
     pieces = packing.token_pieces(table(spark, tables_dir, "documents"), tokenizer_json(), capacity=4096, end_id=1)
@@ -79,3 +86,23 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     rates = replication.repetition_rates(docs, temperature=0.7, epochs=1.0)
     return replication.replicate(docs, rates).select("record.doc_id", "record.source", "record.text", "copy")
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of every document, from phrases and from statement templates."""
+    found = license_scan.scan(table(spark, tables_dir, "documents"))
+    places = F.col("phrases.word")
+
+    def printed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        printed(F.col("phrases.label")).alias("base_labels"),
+        printed(F.concat("phrases.label", "blocks.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"),
+    )
