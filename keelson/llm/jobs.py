@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import host_rules, license_scan, lsh_forest, packing, replication, sharding, syncmers
+from keelson.llm import host_rules, license_scan, lsh_forest, packing, replication, sharding, style_tree, syncmers
 from keelson.llm.text import utf8_bytes
 from keelson.session import materialize
 
@@ -106,3 +106,9 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         printed(F.concat("phrases.label", "blocks.label")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"),
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = style_tree.extract(table(spark, tables_dir, "pages"))
+    return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
