@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import host_rules, license_scan, lsh_forest, packing, replication, sharding, style_tree, syncmers
+from keelson.llm import (
+    cross_entropy,
+    host_rules,
+    license_scan,
+    lsh_forest,
+    packing,
+    passage_model,
+    replication,
+    sharding,
+    style_tree,
+    syncmers,
+)
 from keelson.llm.text import utf8_bytes
 from keelson.session import materialize
 
@@ -112,3 +123,34 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = style_tree.extract(table(spark, tables_dir, "pages"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def held_out(doc_id):
+    """The fourth of all documents, by a checksum of the id, whose labels are kept for testing."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> passage_model.PassageModel:
+    """The quality classifier, fitted to labelled documents that are not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return passage_model.fit(docs.join(labels.filter(~held_out(F.col("doc_id"))), "doc_id"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document as a trained classifier sees it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = passage_model.score(docs, quality_model(spark, tables_dir))
+    return scored.select(
+        "record.doc_id",
+        held_out(F.col("record.doc_id")).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def compare_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled good than the corpus at large."""
+    labels = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return cross_entropy.loss_difference(docs.join(labels.withColumn("target", F.lit(True)), "doc_id", "left"))
