@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from keelson.session import materialize
 
+#: A node's links are dealt to so many tasks when they are joined with its centre.
+SHARES = 32
+
 
 def _star(links: DataFrame, keep: Column) -> DataFrame:
     """Link the chosen neighbours of every node, and the node itself, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("centre"))
-    joined = links.join(smallest, "node")
+    smallest = smallest.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    joined = links.withColumn("share", F.expr(f"int(pmod(xxhash64(other), {SHARES}))")).join(smallest, ["node", "share"])
     moved = joined.filter(keep).select(F.col("other").alias("node"), F.col("centre").alias("other"))
     return moved.filter("node <> other")
 
