@@ -28,12 +28,14 @@ BROADCAST_ROWS = 4_000_000
 
 
 def _hashed_words(text: Column) -> Column:
-    return F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
+    """A word is known by the 32 bits of its hash, so that a pair fits in one number."""
+    return F.transform(words(F.lower(text)), lambda w: F.hash(w).cast("long").bitwiseAND(0xFFFFFFFF))
 
 
 def _pairs(h: Column) -> Column:
+    """Every word but the last together with the word behind it: one hash above the other."""
     followed = F.slice(h, F.lit(1), F.greatest(F.size(h) - 1, F.lit(0)))
-    return F.transform(followed, lambda x, i: F.struct(x.alias("history"), F.get(h, i + 1).alias("word")))
+    return F.transform(followed, lambda x, i: F.shiftleft(x, 32).bitwiseOR(F.get(h, i + 1)))
 
 
 def _counts() -> list[Column]:
@@ -75,12 +77,14 @@ def terms(docs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     )
 
     word_list = materialize(vocabulary, "vocabulary")
-    pairs = texts.select("target", F.explode(_pairs(F.col("h"))).alias("pair")).select("target", "pair.*")
-    pairs = pairs.join(word_list.select(F.col("word").alias("history")), "history").join(word_list.select("word"), "word")
-    counted = pairs.groupBy("history", "word").agg(*_counts()).filter(F.col("background") >= PAIR_COUNT)
+    history, word = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
+    pairs = texts.select("target", F.explode(_pairs(F.col("h"))).alias("key"))
+    for part in (history, word):
+        pairs = pairs.join(word_list.select(F.col("word").alias("known")), part == F.col("known"), "left_semi")
+    counted = pairs.groupBy("key").agg(*_counts()).filter(F.col("background") >= PAIR_COUNT).withColumn("word", word)
     single = word_list.select("word", *[probability(F.col(m), m).alias(f"{m}_p") for m in models])
     pair_terms = counted.join(single, "word").select(
-        F.xxhash64("history", "word").alias("key"),
+        "key",
         *[(-F.log(1 + F.col(m) / (STRENGTH * F.col(f"{m}_p")))).alias(m) for m in models],
         *[F.lit(0.0).alias(f"{m}_next") for m in models],
     )
@@ -103,9 +107,7 @@ def loss_difference(docs: DataFrame) -> DataFrame:
 
     def keys(h: Column) -> Column:
         single = F.transform(h, lambda x, i: F.struct(x.alias("key"), F.lit(True).alias("word"), (i < F.size(h) - 1).alias("next")))
-        double = F.transform(
-            _pairs(h), lambda p: F.struct(F.xxhash64(p["history"], p["word"]).alias("key"), F.lit(False).alias("word"), F.lit(False).alias("next"))
-        )
+        double = F.transform(_pairs(h), lambda p: F.struct(p.alias("key"), F.lit(False).alias("word"), F.lit(False).alias("next")))
         return F.concat(single, double)
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _hashed_words(F.col("text")).alias("h"))

@@ -13,7 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from keelson.session import materialize
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Words whose tokens a task remembers; past this it starts anew, so memory stays bounded.
-REMEMBERED_WORDS = 600_000
+#: Words whose tokens a worker process remembers.
+REMEMBERED_WORDS = 500_000
+_TAIL = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit integers, tokenizing each distinct word once.
 
-    Right for tokenizers that drop white space and never join words across it.
+    Right for tokenizers that ignore case, drop white space, and never join
+    words across it or letters with the punctuation behind them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -40,18 +42,40 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+    def _learn(self, words: list[str]) -> None:
+        for low in range(0, len(words), 5_000):
+            some = words[low : low + 5_000]
+            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("I", encoding.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         known = self.known
         split = [re.split(r"[ \t\r\n]+", text) for text in texts]
-        new = [word for word in {word for words in split for word in words} if word not in known]
-        for low in range(0, len(new), 20_000):
-            some = new[low : low + 20_000]
-            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = array("I", encoding.ids).tobytes()
+        distinct = set()
         for words in split:
-            yield b"".join([known[word] for word in words])
+            distinct.update(words)
+        parts = {}
+        for word in distinct:
+            if word not in known:
+                stem = word.rstrip(_TAIL)
+                # A special token's text is not to be taken apart, nor letters whose case depends on their neighbours.
+                parts[word] = (stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalnum() else (word, "")
+        new = list({part for pair in parts.values() for part in pair if part not in known})
+        self._learn(new)
+        for word, (stem, tail) in parts.items():
+            known[word] = known[stem] + known[tail]
+        encoded = [b"".join([known[word] for word in words]) for words in split]
+        if len(known) > REMEMBERED_WORDS:
+            # Common words come early; the latest ones make room.
+            for word in {*new, *parts}:
+                del known[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordTokens:
+    """One tokenizer per worker process, kept from task to task."""
+    return WordTokens(tokenizer_json)
 
 
 def _text_groups(texts: Iterable[str | None], characters: int = 2_000_000) -> Iterator[list[str]]:
@@ -76,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokens(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         for batch in batches:
             rows = []
             encoded = (ids for group in _text_groups(batch["text"]) for ids in encoder.encode(group))
