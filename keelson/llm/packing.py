@@ -40,11 +40,19 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for low in range(0, len(words), 5_000):
-            some = words[low : low + 5_000]
+        rest = []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                # Nothing to normalize or split: the model alone gives the tokens, in half the time.
+                self.known[word] = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+            else:
+                rest.append(word)
+        for low in range(0, len(rest), 5_000):
+            some = rest[low : low + 5_000]
             for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[word] = array("I", encoding.ids).tobytes()
 
