@@ -23,10 +23,15 @@ from keelson.session import materialize
 STRENGTH = 8.0
 #: Occurrences in the corpus from which a word is in the vocabulary and a pair in the models.
 WORD_COUNT, PAIR_COUNT = 20, 5
-#: The table of terms, of about 70 bytes a row, is broadcast up to this many rows; a larger one is joined by a shuffle.
+#: Tables of at most 70 bytes a row are broadcast up to this many rows; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if its counted rows are few enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _hashed_words(text: Column) -> Column:
     """A word is known by the 32 bits of its hash, so that a pair fits in one number."""
     return F.transform(words(F.lower(text)), lambda w: F.hash(w).cast("long").bitwiseAND(0xFFFFFFFF))
@@ -79,8 +84,9 @@ def terms(docs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     word_list = materialize(vocabulary, "vocabulary")
     history, word = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
     pairs = texts.select("target", F.explode(_pairs(F.col("h"))).alias("key"))
+    known_words = sized(word_list.select(F.col("word").alias("known")))
     for part in (history, word):
-        pairs = pairs.join(word_list.select(F.col("word").alias("known")), part == F.col("known"), "left_semi")
+        pairs = pairs.join(known_words, part == F.col("known"), "left_semi")
     counted = pairs.groupBy("key").agg(*_counts()).filter(F.col("background") >= PAIR_COUNT).withColumn("word", word)
     single = word_list.select("word", *[probability(F.col(m), m).alias(f"{m}_p") for m in models])
     pair_terms = counted.join(single, "word").select(
@@ -101,9 +107,7 @@ def loss_difference(docs: DataFrame) -> DataFrame:
     occur; without target rows the target model knows no counts.
     """
     table, unknown = terms(docs)
-    table = materialize(table, "loss-terms")
-    if table.count() <= BROADCAST_ROWS:
-        table = F.broadcast(table)
+    table = sized(materialize(table, "loss-terms"))
 
     def keys(h: Column) -> Column:
         single = F.transform(h, lambda x, i: F.struct(x.alias("key"), F.lit(True).alias("word"), (i < F.size(h) - 1).alias("next")))

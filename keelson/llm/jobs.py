@@ -151,8 +151,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document resembles those labelled good than the corpus at large."""
-    labels = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id").distinct()
-    # A written table has a known size, so Spark can join it without moving the texts.
-    labels = materialize(labels, "target-ids")
+    labels = table(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
+    # Joined by broadcast, the texts need not move.
+    labels = cross_entropy.sized(materialize(labels, "target-ids"))
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return cross_entropy.loss_difference(docs.join(labels.withColumn("target", F.lit(True)), "doc_id", "left"))
+    return cross_entropy.loss_difference(docs.join(labels, "doc_id", "left"))
