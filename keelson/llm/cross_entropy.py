@@ -23,7 +23,7 @@ from keelson.session import materialize
 STRENGTH = 8.0
 #: Occurrences in the corpus from which a word is in the vocabulary and a pair in the models.
 WORD_COUNT, PAIR_COUNT = 20, 5
-#: Tables of at most 70 bytes a row are broadcast up to this many rows; larger ones are joined by a shuffle.
+#: Tables of one or two numbers a row are broadcast up to this many rows; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
 
 
@@ -47,12 +47,12 @@ def _counts() -> list[Column]:
     return [F.count_if("target").alias("target"), F.count(F.lit(1)).alias("background")]
 
 
-def terms(docs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The loss terms of both models from whole texts (text, target), and those of unknown words.
+def terms(docs: DataFrame) -> tuple[DataFrame, float, float]:
+    """What words and pairs of whole texts (text, target) add to the difference of the losses.
 
-    Columns: key (a hash of the word or pair), and for each model the loss of
-    the word or the correction of the pair (``target``, ``background``) and the
-    loss added for a word with a follower (``target_next``, ``background_next``).
+    Columns key and value.  A word's key is its hash w for its own loss and
+    -1 - w for what it adds when another word follows; a pair's key is the
+    pair.  Also returns both values for words outside the vocabulary.
     """
     texts = docs.select(_hashed_words(F.col("text")).alias("h"), F.coalesce("target", F.lit(False)).alias("target"))
     single = texts.select("target", F.explode("h").alias("word")).groupBy("word").agg(*_counts())
@@ -69,17 +69,17 @@ def terms(docs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     def following(count: Column) -> Column:
         return F.log((count + STRENGTH) / STRENGTH)
 
-    models = ("target", "background")
-    word_terms = vocabulary.select(
-        F.col("word").alias("key"),
-        *[(-F.log(probability(F.col(m), m))).alias(m) for m in models],
-        *[following(F.col(m)).alias(f"{m}_next") for m in models],
-    )
-    unknown_counts = {m: F.lit(float(total[m] - known[m])) for m in models}
-    unknown = vocabulary.sparkSession.range(1).select(
-        *[(-F.log(probability(unknown_counts[m], m))).alias(m) for m in models],
-        *[following(unknown_counts[m]).alias(f"{m}_next") for m in models],
-    )
+    def word_value(target: Column, background: Column) -> Column:
+        return F.log(probability(target, "target")) - F.log(probability(background, "background"))
+
+    def next_value(target: Column, background: Column) -> Column:
+        return F.log((background + STRENGTH) / (target + STRENGTH))
+
+    counts = F.col("target"), F.col("background")
+    word_terms = vocabulary.select(F.col("word").alias("key"), word_value(*counts).alias("value"))
+    next_terms = vocabulary.select((-1 - F.col("word")).alias("key"), next_value(*counts).alias("value"))
+    rest = [F.lit(float(total[m] - known[m])) for m in ("target", "background")]
+    unknown = vocabulary.sparkSession.range(1).select(word_value(*rest), next_value(*rest)).first()
 
     word_list = materialize(vocabulary, "vocabulary")
     history, word = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
@@ -88,50 +88,41 @@ def terms(docs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     for part in (history, word):
         pairs = pairs.join(known_words, part == F.col("known"), "left_semi")
     counted = pairs.groupBy("key").agg(*_counts()).filter(F.col("background") >= PAIR_COUNT).withColumn("word", word)
+    models = ("target", "background")
     single = word_list.select("word", *[probability(F.col(m), m).alias(f"{m}_p") for m in models])
-    pair_terms = counted.join(single, "word").select(
-        "key",
-        *[(-F.log(1 + F.col(m) / (STRENGTH * F.col(f"{m}_p")))).alias(m) for m in models],
-        *[F.lit(0.0).alias(f"{m}_next") for m in models],
-    )
-    return word_terms.unionByName(pair_terms), unknown.first().asDict()
+    target, background = (F.log(1 + F.col(m) / (STRENGTH * F.col(f"{m}_p"))) for m in models)
+    pair_terms = counted.join(single, "word").select("key", (target - background).alias("value"))
+    return word_terms.unionByName(next_terms).unionByName(pair_terms), *unknown
 
 
 def loss_difference(docs: DataFrame) -> DataFrame:
     """Score every whole text of docs (doc_id, text, target: whether the row belongs to the target).
 
-    Returns doc_id, n_words, target_loss and background_loss (mean per word, in
-    nats) and difference (background minus target: higher for texts that
-    resemble the target).  A null text or one without words has no losses and
-    the difference 0.  Repeated rows count and are scored as often as they
-    occur; without target rows the target model knows no counts.
+    Returns doc_id, n_words and difference: the background model's loss less the
+    target model's, as a mean per word in nats, higher for texts that resemble
+    the target.  It is 0 for a null text or one without words.  Repeated rows
+    count and are scored as often as they occur; without target rows the target
+    model knows no counts.
     """
-    table, unknown = terms(docs)
+    table, unknown, unknown_next = terms(docs)
     table = sized(materialize(table, "loss-terms"))
 
     def keys(h: Column) -> Column:
-        single = F.transform(h, lambda x, i: F.struct(x.alias("key"), F.lit(True).alias("word"), (i < F.size(h) - 1).alias("next")))
-        double = F.transform(_pairs(h), lambda p: F.struct(p.alias("key"), F.lit(False).alias("word"), F.lit(False).alias("next")))
-        return F.concat(single, double)
+        def part(key: Column, value: float, word: bool) -> Column:
+            return F.struct(key.alias("key"), F.lit(value).alias("unknown"), F.lit(word).alias("word"))
+
+        followed = F.slice(h, F.lit(1), F.greatest(F.size(h) - 1, F.lit(0)))
+        return F.concat(
+            F.transform(h, lambda x: part(x, unknown, True)),
+            F.transform(followed, lambda x: part(-1 - x, unknown_next, False)),
+            F.transform(_pairs(h), lambda x: part(x, 0.0, False)),
+        )
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _hashed_words(F.col("text")).alias("h"))
     parts = numbered.select("doc_id", "row", F.explode_outer(let(F.col("h"), keys)).alias("part")).select("doc_id", "row", "part.*")
     joined = parts.join(table, "key", "left")
-
-    def loss(model: str) -> Column:
-        word = F.coalesce(F.col(model), F.when(F.col("word"), unknown[model]).otherwise(0.0))
-        following = F.when(F.col("next"), F.coalesce(F.col(f"{model}_next"), F.lit(unknown[f"{model}_next"]))).otherwise(0.0)
-        return F.sum(word + following)
-
-    n_words = F.count_if("word")
     summed = joined.groupBy("row", "doc_id").agg(
-        n_words.alias("n_words"), loss("target").alias("target_sum"), loss("background").alias("background_sum")
-    )
-    per_word = F.when(F.col("n_words") > 0, F.col("n_words"))
-    return summed.select(
-        "doc_id",
-        "n_words",
-        (F.col("target_sum") / per_word).alias("target_loss"),
-        (F.col("background_sum") / per_word).alias("background_loss"),
-        F.coalesce((F.col("background_sum") - F.col("target_sum")) / per_word, F.lit(0.0)).alias("difference"),
+        F.count_if("word").alias("n_words"), F.sum(F.coalesce("value", "unknown")).alias("total")
     )
+    difference = F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).otherwise(0.0)
+    return summed.select("doc_id", "n_words", difference.alias("difference"))

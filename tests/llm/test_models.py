@@ -65,7 +65,7 @@ def test_scoring_odd_rows(spark, tmp_path):
     assert len(rows) == 12 and all(0 <= r.score <= 1 for r in rows)
     losses = jobs.compare_losses(spark, folder).collect()
     assert len(losses) == 12
-    assert {(r.n_words, r.target_loss, r.difference) for r in losses if r.doc_id in (3, 4)} == {(0, None, 0.0)}
+    assert {(r.n_words, r.difference) for r in losses if r.doc_id in (3, 4)} == {(0, 0.0)}
     empty = save(empty_documents(spark), tmp_path / "none")
     save(spark.createDataFrame([], "doc_id long, quality int, toxic int"), tmp_path / "none", "labels")
     assert jobs.score_quality(spark, empty).count() == jobs.compare_losses(spark, empty).count() == 0
@@ -105,7 +105,6 @@ def test_losses_match_plain_counting(spark, monkeypatch, broadcast_rows):
     assert len(got) == 300
     for row in got:
         target, background = (loss(model, split[row.doc_id]) for model in (0, 1))
-        assert row.target_loss == pytest.approx(target) and row.background_loss == pytest.approx(background)
         assert row.difference == pytest.approx(background - target)
     in_target = [r.difference for r in got if r.doc_id % 3 == 0]
     assert np.mean(in_target) > np.mean([r.difference for r in got if r.doc_id % 3])
