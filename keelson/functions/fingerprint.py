@@ -11,6 +11,7 @@ Arrow-batched pandas UDF; the hash itself is Spark's ``md5``.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,6 +28,8 @@ def canonical_text(text: str | None) -> str | None:
     """Canonical JSON of text holding exactly one JSON object, else None."""
     if text is None:
         return None
+    # Integers may have any number of digits.
+    sys.set_int_max_str_digits(0)
     try:
         value = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):

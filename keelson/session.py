@@ -55,8 +55,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    When the session names none (a local run), a fresh folder is made and
-    registered as the checkpoint folder for this session.
+    When a local session names none, a fresh folder is made and registered as
+    its checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="keelson-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -92,3 +92,8 @@ def test_landing_path_metadata_layouts(spark):
     assert got[keys[2]].batch_id == "z2" and got[keys[2]].is_manifest and got[keys[2]].run_type is None
     assert not got[keys[3]].matched and got[keys[3]].brand_key is None
     assert not got[keys[4]].matched
+
+
+def test_integers_of_any_length_keep_their_digits():
+    text = '{"n":' + "7" * 5000 + "}"
+    assert canonical_text(text) == text
