@@ -134,7 +134,7 @@ def quality_model(spark: SparkSession, tables_dir: str) -> passage_model.Passage
     """The quality classifier, fitted to labelled documents that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return passage_model.fit(docs.join(labels.filter(~held_out(F.col("doc_id"))), "doc_id"))
+    return passage_model.fit(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

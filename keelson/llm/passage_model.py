@@ -128,23 +128,27 @@ def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: fl
     return model
 
 
-def fit(labelled: DataFrame, documents: int = 6000, longest: int = 1 << 18, seed: int = 8) -> PassageModel:
-    """Train on a bounded sample of labelled rows (doc_id, text, label 0 or 1).
-
-    The sample is the ``documents`` rows that come first by a hash of their id,
-    of texts up to ``longest`` bytes; it is encoded by the tasks and gathered
-    in one place.  Rows without a label are left out.  Without any rows the
-    model gives every text 0.5.
+def fit(docs: DataFrame, labels: DataFrame, documents: int = 6000, longest: int = 1 << 18, seed: int = 8) -> PassageModel:
+    """Train on a bounded sample of the documents (doc_id, text) that have a label (doc_id, label 0 or 1).
+
+    The sample is the ``documents`` labelled ids that come first by a hash,
+    without texts of over ``longest`` bytes.  Only these ids are sent to the
+    documents, whose texts stay where they are read.  Other labels are left
+    out; of repeated ids the smallest text and label count.  Without any rows
+    the model gives every text 0.5.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [encode_passages((text or "").encode()).astype(np.float16).tobytes() for text in batch["text"]]
+            bags = [encode_passages(text.encode()).astype(np.float16).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "bag": bags, "label": batch["label"]})
 
-    usable = labelled.filter(F.col("label").isin(0, 1) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= longest))
-    usable = usable.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text", F.col("label").cast("int"))
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id"), F.xxhash64("text")).limit(documents)
+    usable = labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    usable = usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(F.col("label").cast("int")).alias("label"))
+    chosen = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(documents)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.filter(F.octet_length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     rows = sample.mapInPandas(encode, "doc_id long, bag binary, label int").collect()
     if not rows:
         bags, labels = [encode_passages(b"")] * 2, np.array([0.0, 1.0])
