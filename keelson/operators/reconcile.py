@@ -256,6 +256,29 @@ def soft_delete(final: DataFrame, history: DataFrame, reason: str = DELETE_REASO
     ).drop("_del_batch", "_del_at")
 
 
+def mark_states(final: DataFrame, states: DataFrame, processed_at: dt.datetime, reason: str = DELETE_REASON) -> DataFrame:
+    """The final table with the delete marks of ``states`` (id, batch_id, at, present).
+
+    A row whose last change was a delete is flagged with that batch and its
+    start; one that came back loses its marks.  Other rows stay as they are.
+    """
+    s = states.select("id", F.col("batch_id").alias("_batch"), F.col("at").alias("_at"), F.col("present").alias("_present"))
+    live, deleted = F.col("_present"), ~F.col("_present")
+
+    def column(name, when_deleted, when_live):
+        return F.when(deleted, when_deleted).when(live, when_live).otherwise(F.col(name))
+
+    marks = {
+        "is_source_deleted": column("is_source_deleted", F.lit(True), F.lit(False)),
+        "source_deleted_at": column("source_deleted_at", F.col("_at"), F.lit(None)),
+        "source_deleted_batch_id": column("source_deleted_batch_id", F.col("_batch"), F.lit(None)),
+        "source_delete_reason": column("source_delete_reason", F.lit(reason), F.lit(None)),
+        "source_reactivated_at": F.when(live, F.lit(processed_at)).otherwise(F.col("source_reactivated_at")),
+        "source_reactivated_batch_id": F.when(live, F.col("_batch")).otherwise(F.col("source_reactivated_batch_id")),
+    }
+    return final.join(s, "id", "left").withColumns(marks).select(*final.columns)
+
+
 def source_batch_keys(records: DataFrame, routes: DataFrame, batch_runs: DataFrame) -> DataFrame:
     """Distinct normalised business keys per gameTx batch with lineage.
 

@@ -104,3 +104,38 @@ def test_latest_version_ignores_hot_key_repeats(spark):
     assert latest["H"].version_time == S.T0 + dt.timedelta(minutes=11)
     assert latest["H"].line_no == max(i + 1 for i in range(300) if i % 7 == 6)
     assert reconcile.snapshot_batches(ctx.batch_runs).count() == 1
+
+
+def test_batches_are_applied_in_order(spark):
+    """Three snapshots: keys leave, return, arrive late and leave again; an incomplete one deletes nothing."""
+    a, b, c, n, m = (S.nested_record(key, 5 + i) for i, key in enumerate("ABCNM"))
+    old_mark = S.T0 + dt.timedelta(minutes=65)
+    root = S.write_tables(
+        spark,
+        {"s1": [a, b, m], "s2": [a, c, n], "s3": [a, c, b], "s4": [a]},
+        [S.batch_row("s1", 70), S.batch_row("s2", 80), S.batch_row("s3", 90), S.batch_row("s4", 100, paged=False)],
+        [S.final_row("A", 5), S.final_row("C", 7), S.final_row("D", 20), S.final_row("X", 25, deleted_at=old_mark), S.final_row("Y", 95, deleted_at=old_mark)],
+    )
+    ctx = Context(spark, root)
+    out = pipeline_jobs.run_batches(ctx, ctx.spark.sparkContext.getCheckpointDir() + "/ordered-test")
+    final = {r.external_id: r for r in out["final_game_tx"].collect()}
+    marks = {key: r.source_deleted_batch_id for key, r in final.items() if r.is_source_deleted}
+    assert marks == {"D": "s1", "M": "s2", "N": "s3", "X": "b-old", "Y": "b-old"}
+    assert set(final) == set("ABCDMNXY")
+    assert final["D"].source_deleted_at == S.T0 + dt.timedelta(minutes=70)
+    assert (final["C"].source_reactivated_batch_id, final["B"].source_reactivated_batch_id) == ("s2", "s3")
+    archived = sorted((r.external_id, r.batch_id) for r in out["delete_history"].collect())
+    assert archived == [("B", "s2"), ("C", "s1"), ("D", "s1"), ("M", "s2"), ("N", "s3")]
+
+    replay = {r.external_id: r for r in pipeline_jobs.batch_replay(spark, root).collect()}
+    assert {key: r.deleted_batch_id for key, r in replay.items() if r.is_source_deleted} == marks
+    assert {key: r.transitions for key, r in replay.items()} == dict(A=0, B=2, C=2, D=1, M=1, N=1, X=0, Y=0)
+
+
+def test_cycle_and_replay_agree_on_every_key(spark, small_dir):
+    ctx = Context(spark, small_dir)
+    out = pipeline_jobs.run_batches(ctx, ctx.spark.sparkContext.getCheckpointDir() + "/agreement-test")
+    keyed = out["final_game_tx"].filter("external_id <> ''")
+    final = {(r.brand, r.platform or "", r.external_id, r.is_source_deleted) for r in keyed.collect()}
+    replay = {(r.brand_key, r.platform, r.external_id, r.is_source_deleted) for r in pipeline_jobs.batch_replay(spark, small_dir).collect()}
+    assert final == replay
