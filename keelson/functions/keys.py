@@ -26,12 +26,3 @@ def business_key(*parts: Column) -> Column:
 def platform_key(platform: Column) -> Column:
     """Platform as a key part: NULL and '' are the same platform."""
     return F.coalesce(platform, F.lit(""))
-
-
-def business_key_sql() -> str:
-    """SQL body for registering the key function as a temporary SQL function."""
-    return (
-        "CREATE OR REPLACE TEMPORARY FUNCTION make_business_key(a STRING, b STRING, c STRING) "
-        "RETURNS STRING RETURN concat_ws('|', lower(trim(coalesce(a, ''))), "
-        "lower(trim(coalesce(b, ''))), lower(trim(coalesce(c, ''))))"
-    )

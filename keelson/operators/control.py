@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.reconcile import SNAPSHOT_RUN_TYPES
+from keelson.operators.reports import global_rank
 
 FEED = ["source_system", "brand_key", "source_entity"]
 DEFAULT_DATE_FIELD = "createdDate"
@@ -47,7 +48,7 @@ def pull_worklist(configs: DataFrame, watermarks: DataFrame, rules: DataFrame) -
         "lookback_slice_minutes",
     )
     w = watermarks.select(*FEED, "last_successful_to", "last_batch_id")
-    joined = configs.filter(F.col("enabled")).join(F.broadcast(r), FEED, "left").join(F.broadcast(w), FEED, "left")
+    joined = configs.filter(F.col("enabled")).join(r, FEED, "left").join(w, FEED, "left")
     return joined.filter(F.coalesce(F.col("_rule_enabled"), F.lit(True))).select(
         *FEED,
         "pull_frequency_minutes",
@@ -71,7 +72,7 @@ def pull_config_resolve(configs: DataFrame, rules: DataFrame, requests: DataFram
     request rows (the feed plus any of run_type, date_field) override.
     """
     r = rules.select(*FEED, "source_batch_date_field", "allow_delete_reconciliation")
-    out = configs.filter(F.col("enabled")).join(F.broadcast(r), FEED, "left")
+    out = configs.filter(F.col("enabled")).join(r, FEED, "left")
     run_type = F.col("default_run_type")
     date_field = F.coalesce(F.col("source_batch_date_field"), F.lit(DEFAULT_DATE_FIELD))
     if requests is not None:
@@ -259,10 +260,8 @@ def backfill_worklist(requests: DataFrame, gaps: DataFrame) -> DataFrame:
         *FEED, F.col("gap_from").alias("backfill_from"), F.col("gap_to").alias("backfill_to")
     )
     todo = requests.filter(F.col("status") == "pending").join(covered, FEED + ["backfill_from", "backfill_to"], "left_anti")
-    w = Window.orderBy("priority", "requested_at", "brand_key", "source_entity", "backfill_from", "source_system", "backfill_to")
-    return todo.select(
-        F.row_number().over(w).cast("int").alias("rank"), *FEED, "backfill_from", "backfill_to", "priority"
-    )
+    order = ["priority", "requested_at", "brand_key", "source_entity", "backfill_from", "source_system", "backfill_to"]
+    return global_rank(todo, [F.col(name) for name in order]).select("rank", *FEED, "backfill_from", "backfill_to", "priority")
 
 
 def lookback_slices(rules: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -292,12 +291,45 @@ def due_scopes(slices: DataFrame, rules: DataFrame, batch_runs: DataFrame) -> Da
     ).select("brand_key", "source_entity", F.col("requested_from").alias("slice_from"), F.col("requested_to").alias("slice_to"))
     due = slices.join(covered, ["brand_key", "source_entity", "slice_from", "slice_to"], "left_anti")
     cap = rules.filter(F.col("enabled")).select(*FEED, "max_lookback_slices_per_run")
-    due = due.join(F.broadcast(cap), FEED, "inner")
+    due = due.join(cap, FEED, "inner")
     w = Window.partitionBy(*FEED).orderBy("slice_from")
     ranked = due.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= F.col("max_lookback_slices_per_run")).select(*FEED, "slice_from", "slice_to", "rank")
 
 
+#: Default rules by entity: date field of the source, scope column, key fields, final table, staging table, deletes allowed.
+DEFAULT_RULES = [
+    ("gameTx", "createdDate", "creationDate", ["brand_key", "platform", "external_id"], "gameTX", "game_tx", True),
+    ("deposits", "transactionDate", "transactionDate", ["brand_key", "platform", "reference_id"], "walletTx", "wallet_tx", True),
+    ("withdrawals", "transactionDate", "transactionDate", ["brand_key", "platform", "reference_id"], "walletTx", "wallet_tx", True),
+    ("players", "registeredDate", "createdAt", ["brand_key", "normalized_username"], "AccountDetails", "players", False),
+]
+
+
+def seed_rules(configs: DataFrame, rules: DataFrame) -> DataFrame:
+    """All existing rules unchanged, plus the default rule of every configured feed that has none."""
+    schema = (
+        "source_entity string, source_batch_date_field string, final_scope_date_column string, business_key_fields array<string>, "
+        "final_table string, staging_table string, allow_delete_reconciliation boolean"
+    )
+    defaults = configs.sparkSession.createDataFrame(DEFAULT_RULES, schema)
+    new = configs.select(*FEED).distinct().join(rules.select(*FEED), FEED, "left_anti").join(defaults, "source_entity")
+    settings = {
+        "current_pull_frequency_minutes": 5,
+        "current_overlap_minutes": 10,
+        "safety_delay_minutes": 5,
+        "rolling_lookback_days": 3,
+        "lookback_slice_minutes": 60,
+        "max_lookback_slices_per_run": 2,
+        "soft_delete_only": True,
+        "require_complete_snapshot": True,
+        "enabled": True,
+    }
+    new = new.withColumns({name: F.lit(value) for name, value in settings.items()})
+    new = new.withColumns({"rule_id": F.xxhash64(*FEED), "created_at": F.current_timestamp(), "updated_at": F.current_timestamp()})
+    return rules.unionByName(new, allowMissingColumns=True)
+
+
 CONFIG_OVERWRITE = ["api_endpoint", "default_run_type", "s3_bucket", "s3_prefix"]
 CONFIG_COLUMNS = [
     "api_endpoint",

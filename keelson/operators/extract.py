@@ -10,7 +10,6 @@ window in parallel, one window per Arrow batch row.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -47,26 +46,6 @@ def window_extract(source: DataFrame, batch_runs: DataFrame) -> DataFrame:
     return by_created.select(*cols).unionByName(by_updated.select(*cols))
 
 
-def table_pages(matches: DataFrame, record_json: F.Column, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Page rows of a table-backed provider: records spread over pages by key hash.
-
-    Pages hold about ``page_size`` records; the number of pages per window
-    is ``max(1, ceil(n / page_size))`` from an exact count, and no window is
-    gathered into one task.
-    """
-    counts = matches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total_records"))
-    with_n = matches.join(counts, "batch_id", "inner").withColumn(
-        "total_pages", F.greatest(F.lit(1), F.ceil(F.col("total_records") / F.lit(page_size))).cast("int")
-    )
-    paged = with_n.withColumn("page", (F.pmod(F.xxhash64(record_json), F.col("total_pages")) + 1).cast("int"))
-    return paged.groupBy("batch_id", "page", "total_pages", "total_records").agg(
-        F.collect_list(record_json).alias("records")
-    ).select(
-        "batch_id", "page", "total_pages", F.col("total_records").cast("long"), F.lit(True).alias("api_success"),
-        F.lit(None).cast("string").alias("error_message"), "records",
-    )
-
-
 def paged_extract(
     windows: DataFrame,
     fetch_page: Callable[[dict, int, int], dict],
@@ -112,7 +91,7 @@ def paged_extract(
                         break
                     page += 1
 
-    spread = windows.repartition(max(1, min(windows.sparkSession.sparkContext.defaultParallelism, 200)), "batch_id")
+    spread = windows.repartition(windows.sparkSession.sparkContext.defaultParallelism, "batch_id")
     return spread.mapInPandas(pages, PAGE_SCHEMA)
 
 
@@ -146,7 +125,3 @@ def page_completeness(pages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> D
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of successful pages."""
     return pages.filter("api_success").select("batch_id", "page", F.explode("records").alias("payload"))
-
-
-def expected_pages(n: int, page_size: int = DEFAULT_PAGE_SIZE) -> int:
-    return max(1, math.ceil(n / page_size))

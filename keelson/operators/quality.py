@@ -25,7 +25,19 @@ from keelson.functions import payload as P
 from keelson.operators.adapters import LAYOUTS, route
 from keelson.sources.paths import path_columns
 
-REASONS = ["invalid_json", "unrouted", "missing_key", "bad_amount", "bad_timestamp"]
+REASONS = {
+    "invalid_json": "the line is not exactly one JSON object",
+    "unrouted": "no enabled route for the brand and entity",
+    "missing_key": "the record id is missing or blank",
+    "bad_amount": "an amount is not a decimal number of at most 14 whole and 4 fractional digits",
+    "bad_timestamp": "the creation time is missing or not a full ISO-8601 date and time",
+}
+
+
+def reason_detail(code: Column) -> Column:
+    """What a quarantine reason code means."""
+    texts = F.create_map(*[F.lit(part) for pair in REASONS.items() for part in pair])
+    return texts[code]
 
 
 def _any(conds: list[Column]) -> Column:
@@ -81,25 +93,12 @@ def quarantine_split(records: DataFrame, routes: DataFrame) -> DataFrame:
     return quarantine_rows(validated(records, routes))
 
 
-TARGET_OF_ADAPTER = {name: layout.target for name, layout in LAYOUTS.items()}
-
-
-def staging_targets(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """Where each record goes: its staging table, or quarantine with a reason."""
-    checked = validated(records, routes)
-    target = F.lit("quarantine")
-    for name, tgt in TARGET_OF_ADAPTER.items():
-        target = F.when(F.col("reason_code").isNull() & (F.col("adapter") == name), F.lit(tgt)).otherwise(target)
-    return checked.select("s3_bucket", "s3_key", "line_no", "batch_id", target.alias("target"), "reason_code")
-
-
-def reprocess(quarantine: DataFrame, routes: DataFrame) -> DataFrame:
-    """Re-validate pending quarantine rows against the current routes.
+def recheck(quarantine: DataFrame, routes: DataFrame) -> DataFrame:
+    """Pending quarantine rows, routed and parsed again, with the first rule they still break.
 
     The payload is parsed again and the lineage re-read from the key, so a
-    quarantine table is enough input.  Pending rows become ``reprocessed``
-    or ``failed`` with the first rule they still break; rows in any other
-    state (``ignored``, already reprocessed) are returned unchanged.
+    quarantine table is enough input.  Rows in any other state (``ignored``,
+    already reprocessed) are left out.
     """
     cols = path_columns(F.col("s3_key"))
     pending = quarantine.filter(F.col("reprocess_status") == "pending").withColumns(
@@ -109,7 +108,12 @@ def reprocess(quarantine: DataFrame, routes: DataFrame) -> DataFrame:
             "doc": P.json_object(F.col("payload")),
         }
     )
-    checked = route(pending, routes).withColumn("new_reason_code", reason_code(F.col("doc"), F.col("adapter")))
+    routed = route(pending, routes).withColumn("is_json", F.col("doc").isNotNull())
+    return routed.withColumn("new_reason_code", reason_code(F.col("doc"), F.col("adapter")))
+
+
+def reprocess_outcome(checked: DataFrame) -> DataFrame:
+    """``reprocessed`` or ``failed`` for every row checked again."""
     return checked.select(
         "s3_bucket",
         "s3_key",
@@ -119,20 +123,6 @@ def reprocess(quarantine: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def apply_reprocess(quarantine: DataFrame, outcome: DataFrame) -> DataFrame:
-    """The quarantine table with reprocessing outcomes; other rows untouched."""
-    key = ["s3_bucket", "s3_key", "line_no"]
-    joined = quarantine.join(
-        outcome.select(*key, F.col("reprocess_status").alias("_new"), "new_reason_code"), key, "left"
-    )
-    return joined.withColumn(
-        "reprocess_status",
-        F.when(F.col("reprocess_status") == "pending", F.coalesce(F.col("_new"), F.col("reprocess_status"))).otherwise(
-            F.col("reprocess_status")
-        ),
-    ).drop("_new")
-
-
 # Allowed values of the ledger enumerations.
 RUN_TYPES = [
     "incremental",
@@ -166,7 +156,7 @@ def _not_in(col: str, values: list[str]) -> Column:
 def _duplicate_feeds(df: DataFrame, table: str, id_col: str) -> DataFrame:
     """Rows whose feed appears more than once; feed tables are small."""
     dupes = df.groupBy(*FEED).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-    return _violations(df.join(F.broadcast(dupes), FEED, "left_semi"), table, id_col, "unique_feed", F.lit(True))
+    return _violations(df.join(dupes, FEED, "left_semi"), table, id_col, "unique_feed", F.lit(True))
 
 
 def constraint_violations(

@@ -182,7 +182,12 @@ def rule_per_entity(rules: DataFrame) -> DataFrame:
 
 def delete_gate(batch_runs: DataFrame, rules: DataFrame, counts: DataFrame) -> DataFrame:
     """may_delete and the first skip reason of every gameTx batch."""
-    b = game_batches(batch_runs).join(F.broadcast(rule_per_entity(rules)), ["brand_key", "source_entity"], "left")
+    return entity_gate(game_batches(batch_runs), rules, counts)
+
+
+def entity_gate(batches: DataFrame, rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """may_delete and the first skip reason of every given batch, by the rule of its own entity."""
+    b = batches.join(rule_per_entity(rules), ["brand_key", "source_entity"], "left")
     b = b.join(counts, "batch_id", "left")
     raw = F.coalesce(F.col("raw_rows"), F.lit(0))
     keyed = F.coalesce(F.col("keyed_rows"), F.lit(0))
@@ -317,7 +322,7 @@ def rule_driven_reconcile(batch_runs: DataFrame, rules: DataFrame, final: DataFr
     r = rules.filter(F.col("enabled") & F.col("allow_delete_reconciliation")).select(
         "brand_key", "source_entity", "final_scope_date_column"
     ).dropDuplicates(["brand_key", "source_entity", "final_scope_date_column"])
-    snaps = snapshot_batches(batch_runs).join(F.broadcast(r), ["brand_key", "source_entity"], "inner")
+    snaps = snapshot_batches(batch_runs).join(r, ["brand_key", "source_entity"], "inner")
     keys = game_keys(records, routes).select(
         "batch_id", business_key(F.col("brand_key"), F.col("platform"), F.col("external_id")).alias("business_key")
     )

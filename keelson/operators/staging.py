@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINE = ["s3_bucket", "s3_key", "line_no"]
+from keelson.session import append_table, materialize, written
 
+LINE = ["s3_bucket", "s3_key", "line_no"]
 
-def new_staging_rows(existing: DataFrame | None, mapped: DataFrame) -> DataFrame:
-    """Mapped rows whose raw event (file, line) is not staged yet."""
-    if existing is None:
-        return mapped
-    return mapped.join(existing.select(*LINE), LINE, "left_anti")
 
+def append_batches(mapped: DataFrame, path: str) -> DataFrame:
+    """Append the mapped rows whose raw event (file, line) the staging table at the path lacks.
 
-def inserted_per_batch(mapped: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Per batch with mapped rows: how many of them the append inserts."""
-    batches = mapped.select("batch_id").distinct()
-    inserted = new_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
-    return batches.join(inserted, "batch_id", "left").select(
-        "batch_id", F.coalesce(F.col("inserted"), F.lit(0)).cast("long").alias("inserted")
-    )
+    Returns, per batch with mapped rows, how many of them were inserted.
+    """
+    spark = mapped.sparkSession
+    staged = F.lit(False)
+    rows = mapped.select(*LINE, "batch_id")
+    if written(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*LINE, F.lit(True).alias("staged")), LINE, "left")
+        staged = F.col("staged").isNotNull()
+    inserted = materialize(rows.groupBy("batch_id").agg(F.count_if(~staged).alias("inserted")), "inserted")
+    append_table(mapped, path, LINE)
+    return inserted

@@ -10,7 +10,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from keelson.operators import adapters, quality, reconcile
 from keelson.session import Tables, materialize
@@ -89,11 +88,3 @@ class Context(Tables):
 
     def history(self, processed_at=None) -> DataFrame:
         return reconcile.delete_history(self.archived, self.final_game_tx, processed_at)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_ts(value):
-    return F.lit(value).cast("timestamp")

@@ -1,7 +1,9 @@
 """Jobs over the pull configuration, watermarks and batch ledger.
 
 Jobs that depend on the clock take ``as_of``; without one they use the
-current time, truncated to the minute.
+current time, truncated to the minute.  Jobs that change a control table write
+it under ``out_dir`` (default: a new folder under the checkpoint root), where
+the next run finds it; a second run with the same input adds nothing.
 """
 
 from __future__ import annotations
@@ -9,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.operators import control, reports
 from keelson.plans.context import Context
+from keelson.session import append_table, replace_table, work_dir
 
 
 def _as_of(as_of: dt.datetime | None) -> dt.datetime:
@@ -39,24 +43,34 @@ def pull_window(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return control.pull_window(control.pull_worklist(ctx.feed_configs, ctx.watermarks, ctx.batch_rules), _as_of(as_of))
 
 
-def watermark_init(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Empty watermarks to add for enabled feeds lacking one."""
+def watermark_init(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append an empty watermark for every enabled feed lacking one; returns the appended table."""
     ctx = Context(spark, tables_dir)
-    return control.watermark_init(ctx.feed_configs, ctx.watermarks)
+    new = control.watermark_init(ctx.feed_configs, ctx.watermarks)
+    return append_table(new, f"{out_dir or work_dir(spark, 'watermark-init')}/watermarks", control.FEED)
 
 
-def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watermarks moved to the newest landed window of each feed."""
+def watermark_advance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the watermarks moved to the newest landed window of each feed."""
     ctx = Context(spark, tables_dir)
-    return control.watermark_advance(ctx.watermarks, ctx.batch_runs)
+    moved = control.watermark_advance(ctx.watermarks, ctx.batch_runs)
+    return replace_table(moved, f"{out_dir or work_dir(spark, 'watermark-advance')}/watermarks")
 
 
-def batch_register(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Ledger and attempt rows for the windows computed at as_of."""
+def batch_register(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Append ledger and attempt rows for the windows computed at as_of; returns both side by side."""
     ctx = Context(spark, tables_dir)
+    out = out_dir or work_dir(spark, "batch-register")
     worklist = control.pull_worklist(ctx.feed_configs, ctx.watermarks, ctx.batch_rules)
     windows = control.pull_window(worklist, _as_of(as_of))
-    return control.batch_register(windows, control.pull_config_resolve(ctx.feed_configs, ctx.batch_rules))
+    batches = control.batch_register(windows, control.pull_config_resolve(ctx.feed_configs, ctx.batch_rules))
+    ledger = append_table(batches.drop("attempt_status"), f"{out}/batch_runs", ["batch_id"])
+    attempts = batches.select("batch_id", *control.FEED, "run_type", "requested_from", "requested_to", "attempt_status")
+    attempts = append_table(attempts.withColumnRenamed("attempt_status", "status"), f"{out}/pull_attempts", ["batch_id"])
+    started = attempts.select("batch_id", F.col("status").alias("attempt_status")).distinct()
+    return ledger.join(started, "batch_id").select(*batches.columns)
 
 
 def batch_status_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,15 +78,24 @@ def batch_status_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return control.batch_status_fold(Context(spark, tables_dir).pull_attempts)
 
 
-def failure_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Critical gaps of failed pulls and when a later batch resolved them."""
+def failure_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log the critical gaps of failed pulls and when a later batch resolved them; returns the current state.
+
+    The log is append-only: a gap resolved since the last run gets a second row.
+    """
     ctx = Context(spark, tables_dir)
-    return control.failure_gaps(ctx.pull_attempts, ctx.batch_runs)
+    path = f"{out_dir or work_dir(spark, 'failure-gaps')}/pull_gaps"
+    gaps = control.failure_gaps(ctx.pull_attempts, ctx.batch_runs).withColumn("is_resolved", F.col("resolved_at").isNotNull())
+    log = append_table(gaps, path, ["pull_run_id", "is_resolved"])
+    resolved = log.filter("is_resolved").select("pull_run_id")
+    return log.filter("is_resolved").unionByName(log.filter("NOT is_resolved").join(resolved, "pull_run_id", "left_anti")).drop("is_resolved")
 
 
-def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One pending backfill per failed feed window."""
-    return control.backfill_requests(Context(spark, tables_dir).pull_attempts).drop("requested_at")
+def backfill_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Request one pending backfill per failed feed window not requested yet; returns all requests."""
+    requests = control.backfill_requests(Context(spark, tables_dir).pull_attempts)
+    path = f"{out_dir or work_dir(spark, 'backfill-requests')}/backfill_requests"
+    return append_table(requests, path, [*control.FEED, "backfill_from", "backfill_to"]).drop("requested_at")
 
 
 def backfill_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,9 +125,18 @@ def feed_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return control.feed_health(ctx.feed_configs, ctx.watermarks, ctx.pull_attempts, ctx.batch_runs, gaps, _as_of(as_of))
 
 
-def config_upsert(spark: SparkSession, tables_dir: str, incoming: DataFrame) -> DataFrame:
-    """The config table after merging incoming pull-config rows."""
-    return control.config_upsert(Context(spark, tables_dir).feed_configs, incoming)
+def config_upsert(spark: SparkSession, tables_dir: str, incoming: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the config table with incoming pull-config rows merged in."""
+    merged = control.config_upsert(Context(spark, tables_dir).feed_configs, incoming)
+    return replace_table(merged, f"{out_dir or work_dir(spark, 'config-upsert')}/feed_configs")
+
+
+def rule_seed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rule table with a default rule for every configured feed that had none."""
+    ctx = Context(spark, tables_dir)
+    merged = replace_table(control.seed_rules(ctx.feed_configs, ctx.batch_rules), f"{out_dir or work_dir(spark, 'rule-seed')}/batch_rules")
+    settings = ["source_batch_date_field", "final_scope_date_column", "business_key_fields", "final_table", "staging_table"]
+    return merged.select(*control.FEED, *settings, "allow_delete_reconciliation", "rolling_lookback_days", "enabled")
 
 
 def latest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

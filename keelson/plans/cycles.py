@@ -25,7 +25,6 @@ def pull_cycle(
     fetch_pages: Callable[[DataFrame], DataFrame],
     as_of: dt.datetime,
     landing_root: str,
-    entities: list[str] | None = None,
 ) -> DataFrame:
     """Pull every worklist feed's next window, land it, register it, advance marks.
 
@@ -33,11 +32,9 @@ def pull_cycle(
     date_field) into page rows as :func:`keelson.operators.extract.paged_extract`
     produces them.  Records of complete pulls are written as gzip JSONL with
     a manifest; a pull with a failed page is marked failed and moves no
-    watermark; an empty pull is ``api_empty``.
+    watermark; an empty pull is ``api_empty`` and moves it, as its window is done.
     """
     worklist = control.pull_worklist(ctx.feed_configs, ctx.watermarks, ctx.batch_rules)
-    if entities is not None:
-        worklist = worklist.filter(F.col("source_entity").isin(entities))
     windows = control.pull_window(worklist, as_of)
     resolved = control.pull_config_resolve(ctx.feed_configs, ctx.batch_rules)
     batches = control.batch_register(windows, resolved).filter(F.col("requested_from") < F.col("requested_to"))
@@ -72,7 +69,11 @@ def pull_cycle(
     manifests = files.manifests_of(ledger, landed_files.drop("s3_key"), sums)
     files.write_manifests(manifests, landing_root)
     ledger = ledger.join(first.select("batch_id", "s3_key"), "batch_id", "left")
-    marks = control.watermark_advance(ctx.watermarks, ledger)
+    empty = F.col("status") == "api_empty"
+    reached = ledger.withColumns(
+        {"s3_key": F.when(empty, F.lit("")).otherwise(F.col("s3_key")), "status": F.when(empty, F.lit("completed")).otherwise(F.col("status"))}
+    )
+    marks = control.watermark_advance(ctx.watermarks, reached)
     out = ledger.join(marks.select(*FEED, "last_successful_to"), FEED, "left").join(written, "batch_id", "left")
     return out.select(
         "batch_id",
@@ -108,7 +109,7 @@ def lookback_reconcile(ctx: Context, as_of: dt.datetime) -> DataFrame:
     missing = ctx.missing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("source_deletes"))
     s = slices.join(latest, ["brand_key", "source_entity", "slice_from", "slice_to"], "left").join(missing, "batch_id", "left")
     cap = ctx.batch_rules.filter(F.col("enabled")).select(*FEED, "max_lookback_slices_per_run")
-    s = s.join(F.broadcast(cap), FEED, "left")
+    s = s.join(cap, FEED, "left")
     w = Window.partitionBy(*FEED, F.col("batch_id").isNull()).orderBy("slice_from")
     s = s.withColumn("_rank", F.row_number().over(w))
     status = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.fingerprint import fingerprint_columns
 from keelson.plans.context import Context
-from keelson.session import local_path, work_dir
+from keelson.session import append_table, work_dir, written
 from keelson.sources import files, landed, paths, queue
 
 
@@ -68,10 +68,7 @@ class RawStore:
 
     def _existing(self, name: str) -> DataFrame | None:
         path = self._path(name)
-        local = local_path(path)
-        if local is not None and not os.path.exists(os.path.join(local, "_SUCCESS")):
-            return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path) if written(self.spark, path) else None
 
     def load(self, lines: DataFrame, objects: DataFrame) -> dict[str, int]:
         registry_old = self._existing("file_registry")
@@ -113,9 +110,12 @@ def arrival_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue.arrival_log(queue.object_events_flatten(Context(spark, tables_dir).queue_deliveries))
 
 
-def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """done, retry or dead per notified object after five failed deliveries."""
-    return queue.dead_letter(queue.object_events_flatten(Context(spark, tables_dir).queue_deliveries))
+def dead_letter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set objects aside after five failed deliveries; returns done, retry or dead per notified object."""
+    states = queue.dead_letter(queue.object_events_flatten(Context(spark, tables_dir).queue_deliveries))
+    path = f"{out_dir or work_dir(spark, 'dead-letters')}/dead_letters"
+    append_table(states.filter("state = 'dead'"), path, landed.FILE_KEY)
+    return states
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:

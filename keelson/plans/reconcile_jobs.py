@@ -1,7 +1,9 @@
 """Jobs of snapshot delete detection, each reading a folder of tables.
 
 Every function takes a session and the folder holding the tables and
-returns the job's result as a DataFrame.
+returns the job's result as a DataFrame.  Jobs that change tables write them
+under ``out_dir`` (default: a new folder under the checkpoint root); running
+one again with the same folder adds nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from keelson.functions.keys import business_key as make_business_key
 from keelson.operators import reconcile
 from keelson.plans.context import Context
+from keelson.session import append_table, replace_table, work_dir
 
 
 def active_in_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,24 +35,31 @@ def delete_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.gate.select("batch_id", "may_delete", "skip_reason")
 
 
-def delete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History rows for final rows that a permitted snapshot lacks."""
-    ctx = Context(spark, tables_dir)
-    return ctx.history()
+def delete_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the final rows that a permitted snapshot lacks; returns the history table."""
+    out = out_dir or work_dir(spark, "delete-history")
+    return append_table(Context(spark, tables_dir).history(), f"{out}/delete_history", ["batch_id", "final_game_tx_id"])
 
 
-def soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The final table's delete marks after flagging the archived rows."""
-    ctx = Context(spark, tables_dir)
-    flagged = reconcile.soft_delete(ctx.final_game_tx, ctx.history())
+def _archive_and_flag(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the history first, then the final table flagged from it."""
+    out = out_dir or work_dir(spark, "source-deletes")
+    history = delete_history(spark, tables_dir, out)
+    final = Context(spark, tables_dir).final_game_tx
+    return history, replace_table(reconcile.soft_delete(final, history), f"{out}/final_game_tx")
+
+
+def soft_delete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The final table's delete marks after archiving and flagging what the source deleted."""
+    _, flagged = _archive_and_flag(spark, tables_dir, out_dir)
     return flagged.select("id", "is_source_deleted", "source_deleted_batch_id", "source_delete_reason", "source_deleted_at")
 
 
-def source_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final game rows the source deleted, each with its earliest permitted batch."""
-    ctx = Context(spark, tables_dir)
-    final = ctx.final_game_tx.select("id", "brand", "platform", "external_id", "creation_date")
-    return ctx.archived.join(final, "id", "inner").select("id", "batch_id", "brand", "platform", "external_id", "creation_date")
+def source_deletes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive and flag the final game rows the source deleted; each with its earliest permitted batch."""
+    history, _ = _archive_and_flag(spark, tables_dir, out_dir)
+    renamed = {"final_game_tx_id": "id", "brand_key": "brand"}
+    return history.withColumnsRenamed(renamed).select("id", "batch_id", "brand", "platform", "external_id", "creation_date")
 
 
 def rule_driven_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a completely written table stands at the path, in any store that Spark reads."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as the whole table at the path and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_table(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Add the rows whose key the table at the path lacks and return the whole table.
+
+    Stored rows are never rewritten, so appending the same rows again adds nothing.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    if written(spark, path):
+        rows = rows.join(spark.read.schema(schema).parquet(path).select(*key), key, "left_anti").select(*schema.names)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 class Tables:
     """Lazy access to a folder holding one Parquet file or folder per table."""
 

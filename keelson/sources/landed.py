@@ -136,14 +136,6 @@ def file_registry(lines: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def merge_registry(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Registry after a load: a key keeps one row and an existing row wins."""
-    if existing is None:
-        return incoming
-    new_files = incoming.join(existing.select(*FILE_KEY), FILE_KEY, "left_anti")
-    return existing.unionByName(new_files)
-
-
 def append_new_lines(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Rows of candidates whose (bucket, key, line) is not stored yet.
 

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "feed_configs", "batch_rules", "watermarks", "adapter_routes", "landed_lines", "landed_objects",
     "batch_runs", "pull_attempts", "queue_deliveries", "final_game_tx", "change_events", "player_accounts",
+    "final_wallet_tx", "final_players", "player_snapshots",
 ]
 
 
