@@ -5,9 +5,11 @@ which is cut into parts, one per tree.  Each tree is an order of all
 signatures by its part; documents next to each other in it share the longest
 prefixes and become candidates.  How deep the shared prefix must be adapts to
 the region: where few documents share ``MIN_DEPTH`` values all of them are
-compared, where many do each is compared with its nearest neighbours in the
-order.  Candidates are confirmed on their full shingle sets, and groups are
-the connected components of the confirmed links.
+compared, where many do each is first compared with its nearest neighbours in
+the order.  That links most of a large group; what may still connect different
+groups there is found by an exact join on the rarest shingles.  Candidates are
+confirmed on their full shingle sets, and groups are the connected components
+of the confirmed links.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from keelson.session import materialize
 
 SHINGLE = 5
 TREES, DEPTH, MIN_DEPTH = 20, 6, 3
+#: Shingles are counted in 2**COUNTER_BITS counters to tell rare ones from common ones.
+COUNTER_BITS = 18
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,15 +80,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbours(window: int):
     """Arrow mapper that cuts sorted signature parts into blocks of candidates, named by what they hold.
 
-    Blocks that are windows of a longer run also carry the run's region.
+    Blocks that are windows of a longer run are marked as crowded.
     """
-    def blocks(prefix: np.ndarray, run: np.ndarray) -> Iterator[tuple[np.ndarray, bytes, int | None]]:
+    def blocks(run: np.ndarray) -> Iterator[np.ndarray]:
         if len(run) <= window:
-            yield np.sort(run), b"", None
+            yield np.sort(run)
             return
-        region = xxhash.xxh3_64_intdigest(prefix.tobytes()) >> 1
         for low in [*range(0, len(run) - window, window // 2), len(run) - window]:
-            yield np.sort(run[low : low + window]), prefix.tobytes(), region
+            yield np.sort(run[low : low + window])
 
     def cut(parts: np.ndarray, rows: np.ndarray, closed: bool) -> tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray]]:
         prefix = parts[:, : MIN_DEPTH + 1]
@@ -92,15 +95,15 @@ def _neighbours(window: int):
         ends = np.append(starts[1:], len(rows)) if len(rows) else starts
         # The last run may go on in the next batch.
         rest = len(rows) if closed or not len(rows) else starts[-1]
-        names, members, regions = [], [], []
+        names, members, crowded = [], [], []
         for low, high in zip(starts, ends):
             if high - low > 1 and high <= rest:
-                for block, salt, region in blocks(prefix[low], rows[low:high]):
-                    names.extend([xxhash.xxh3_64_intdigest(block.tobytes() + salt) >> 1] * len(block))
+                for block in blocks(rows[low:high]):
+                    names.extend([xxhash.xxh3_64_intdigest(block.tobytes()) >> 1] * len(block))
                     members.extend(block.tolist())
-                    regions.extend([region] * len(block))
-        columns = [pa.array(values, pa.int64()) for values in (names, members, regions)]
-        return pa.RecordBatch.from_arrays(columns, ["block", "row", "region"]), (parts[rest:], rows[rest:])
+                    crowded.extend([high - low > window] * len(block))
+        columns = [pa.array(names, pa.int64()), pa.array(members, pa.int64()), pa.array(crowded, pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, ["block", "row", "crowded"]), (parts[rest:], rows[rest:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.empty((0, DEPTH + 1), dtype=">u4"), np.empty(0, dtype=np.int64))
@@ -166,34 +169,69 @@ def _confirm(percent: int):
     return run
 
 
-def _outsiders(candidates: DataFrame, groups: DataFrame, window: int) -> DataFrame:
-    """Blocks that compare the members outside a crowded region's main group with the whole region.
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow mapper from texts to the number of their shingles in every counter."""
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            np.add.at(counts, shingles(text.as_py()) >> np.uint64(64 - COUNTER_BITS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """Arrow mapper from texts to their rarest shingles, with each one's place in the order from rare to common.
+
+    Two sets of the wanted likeness share one of these: all others together are too few.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text.as_py()) for text in batch.column("text")]
+            sizes = np.array([len(hashes) for hashes in found], dtype=np.int64)
+            lengths = sizes - (percent * sizes + 99) // 100 + 1
+            ordered = [h[np.lexsort((h, counts[h >> np.uint64(64 - COUNTER_BITS)]))][:n] for h, n in zip(found, lengths)]
+            columns = [np.concatenate([*ordered, np.empty(0, dtype=np.uint64)]).view(np.int64)]
+            columns += [np.repeat(batch.column(name).to_numpy(), lengths) for name in ("row", "component")]
+            columns += [np.repeat(sizes, lengths), np.concatenate([*map(np.arange, lengths), np.empty(0, dtype=np.int64)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.int64()) for column in columns], ["shingle", "row", "component", "size", "place"]
+            )
+
+    return run
+
 
-    In a long run a document meets its nearest neighbours only.  Where most of
-    the run turned out to be one group, the few others may still be linked to
-    a member farther off.
+def _across_groups(texts: DataFrame, percent: int, window: int) -> DataFrame:
+    """Blocks with every pair of texts from different components that can be similar.
+
+    ``texts`` has row, component and text.  Both texts of a similar pair hold
+    their rarest common shingle early enough that the shingles from there on
+    suffice for the likeness.
     """
-    crowded = candidates.filter("region IS NOT NULL")
-    member = groups.withColumnRenamed("node", "row")
-    grouped = crowded.select("region", "row").distinct().join(member, "row", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "row"))
-    sizes = grouped.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("region").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
-    main = main.filter("2 * main.n > total").withColumn("shares", F.ceil((F.col("total") - F.col("main.n")) / window))
-    outside = grouped.join(main, "region").filter("component <> main.component")
-    outside = outside.select("region", "row", F.expr("pmod(xxhash64(row), shares)").alias("share"))
-    blocks = crowded.select("region", "block").distinct()
-    here = outside.select("region", "share").distinct().join(crowded, "region").select("block", "share", "row")
-    there = outside.join(blocks, "region").select("block", "share", "row")
-    return here.unionByName(there).select(F.xxhash64("block", "share").alias("block"), "row").distinct()
+    texts = materialize(texts, "crowded-texts")
+    counted = texts.select("text").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts, table = np.zeros(1 << COUNTER_BITS, dtype=np.int64), counted.toArrow()
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    rare = materialize(
+        texts.mapInArrow(_rarest(percent, counts), "shingle long, row long, component long, size long, place long"), "rare-shingles"
+    )
+    one, other = rare.alias("one"), rare.alias("other")
+    possible = F.expr(
+        f"one.shingle = other.shingle AND one.row < other.row AND one.component <> other.component AND {100 + percent}"
+        f" * least(one.size - one.place, other.size - other.place) >= {percent} * (one.size + other.size)"
+    )
+    pairs = materialize(one.join(other, possible).select("one.row", F.col("other.row").alias("other")).distinct(), "pairs")
+    shares = pairs.groupBy("row").agg(F.ceil(F.count(F.lit(1)) / window).alias("shares"))
+    blocks = pairs.join(shares, "row").withColumn("block", F.expr("xxhash64(row, pmod(xxhash64(other), shares))"))
+    return blocks.select("block", "row").distinct().unionByName(blocks.select("block", F.col("other").alias("row")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     A run of at most ``window`` neighbours is compared as a whole, a longer one
-    in half-overlapping windows, after which the documents left outside its
-    main group are compared with the whole run.
+    in half-overlapping windows, after which an exact join finds the links that
+    are still missing between the groups in longer runs.
 
     Returns ``record`` (the whole row), ``n_shingles``, ``component_id`` (the
     smallest doc_id reachable through links, its own included) and ``first``
@@ -219,7 +257,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> Da
     parts = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), part)).alias("part")
     forest = sketched.select("row", "signature").join(chosen, "row").select("row", parts)
     ordered = forest.repartitionByRange("part", "row").sortWithinPartitions("part", "row")
-    found = ordered.mapInArrow(_neighbours(window), "block long, row long, region long").distinct()
+    found = ordered.mapInArrow(_neighbours(window), "block long, row long, crowded boolean").distinct()
     candidates = materialize(found, "candidates")
 
     def confirmed(blocks: DataFrame) -> DataFrame:
@@ -229,9 +267,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> Da
 
     links = confirmed(candidates)
     groups = components(links)
-    outsiders = materialize(_outsiders(candidates, groups, window), "outsiders")
-    if not outsiders.isEmpty():
-        groups = components(links.unionByName(confirmed(outsiders)))
+    crowded = candidates.filter("crowded").select("row").distinct()
+    if not crowded.isEmpty():
+        grouped = crowded.join(groups.withColumnRenamed("node", "row"), "row", "left")
+        texts = sketched.select("row", F.col("record.text").alias("text")).join(grouped, "row")
+        texts = texts.select("row", F.coalesce("component", "row").alias("component"), "text")
+        across = materialize(_across_groups(texts, percent, window), "across-groups")
+        groups = components(links.unionByName(confirmed(across)))
 
     members = groups.join(sets.withColumn("node", F.col("best.row")), "node")
     firsts = members.groupBy("component").agg(F.min("best").alias("group_best"))

@@ -68,6 +68,17 @@ def test_large_family_of_borderline_copies(spark, window):
     assert not wrong
 
 
+def test_small_groups_that_share_a_passage(spark):
+    # Made-up texts: two of a group are alike by 0.765, two of different groups by 0.7.
+    passage = prose(7, 251)
+    rows = [(i, " ".join([passage, prose(1000 + i % 200, 13), prose(2000 + i, 40)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grouped = lsh_forest.near_duplicates(docs, window=8).select("record.doc_id", "n_shingles", "component_id")
+    got, expected = {r[0]: tuple(r[1:]) for r in grouped.collect()}, brute_force(rows)
+    assert {component for _, component in expected.values()} == set(range(200))
+    assert got == expected
+
+
 def test_odd_rows(spark, tmp_path):
     docs = odd_documents(spark)
     rows = lsh_forest.near_duplicates(docs).select("record.doc_id", "n_shingles", "component_id", "first").collect()
