@@ -4,8 +4,9 @@ Every document is measured by a few surface rules.  A clear failure rejects the
 document.  A borderline failure is decided by its host: failures are counted
 per host, each host's failure rate is shrunk towards the rate of all hosts by
 an empirical beta prior, so that a host with few documents is not judged by
-chance, and borderline documents of hosts with a high rate go.  A document that
-fails no rule stays, whatever its host.
+chance, and borderline documents go if most of their host's documents fail or
+if it surely fails more often than the average host.  A document that fails no
+rule stays, whatever its host.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from keelson.llm.text import let, without_whitespace, words
 from keelson.session import materialize
 
 SYMBOLS = "#*$%&|<>"
+#: Standard errors by which a host's rate lies above the average when chance explains it in one case of 20.
+SURE = 1.645
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -78,9 +81,10 @@ def _failures(m: str) -> tuple[Column, Column, Column]:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Documents, failures and shrunk failure rate of every host (``record.source``).
+    """Documents, failures and shrunk failure rate of every host (``record.source``), and whether it is ``worse``.
 
-    The beta prior has the mean and the spread of the hosts' own rates.  Null
+    The beta prior has the mean and the spread of the hosts' own rates; a host
+    is worse if its rate is above that mean by more than chance explains.  Null
     sources form one host.
     """
     _, _, fails = _failures("measured")
@@ -95,7 +99,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
     between = max((spread or 0.0) - mean * (1 - mean) * (noise or 0.0), 1e-6)
     strength = max(mean * (1 - mean) / between - 1, 1.0)
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.withColumn("rate", shrunk)
+    error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("documents") + strength + 1))
+    return hosts.withColumn("rate", shrunk).withColumn("worse", F.col("rate") - mean > SURE * error)
 
 
 def judge(measured: DataFrame, highest_rate: float = 0.5) -> DataFrame:
@@ -105,7 +110,7 @@ def judge(measured: DataFrame, highest_rate: float = 0.5) -> DataFrame:
     are judged one by one; an empty table gives no rows.
     """
     base, clear, fails = _failures("measured")
-    hosts = host_rates(measured).select("host", F.col("rate").alias("host_rate"))
+    hosts = host_rates(measured).select("host", F.col("rate").alias("host_rate"), "worse")
     joined = measured.join(hosts, F.col("record.source").eqNullSafe(F.col("host")))
-    kept = ~clear & (~fails | (F.col("host_rate") <= highest_rate))
+    kept = ~clear & (~fails | ((F.col("host_rate") <= highest_rate) & ~F.col("worse")))
     return joined.select("record", "measured", base.alias("base_failed"), "host_rate", kept.alias("kept"))

@@ -52,6 +52,21 @@ def test_borderline_documents_follow_their_host(spark):
     assert rate["good"] < rate["tiny"] < rate["bad"]
 
 
+def test_a_host_worse_than_the_others_loses_its_borderline_documents(spark, large_dir):
+    # The host "poor" is made up: it takes half of the failing and a quarter of the other given documents.
+    _, clear, fails = host_rules._failures("measured")
+    poor = F.expr("pmod(xxhash64(record.doc_id), 4)") < F.when(fails, 2).otherwise(1)
+    measured = host_rules.measure(jobs.table(spark, large_dir, "documents").select("doc_id", "source", "text"))
+    source = F.when(poor, "poor").otherwise(F.col("record.source"))
+    dealt = measured.select(F.struct("record.doc_id", source.alias("source")).alias("record"), "measured")
+    judged = host_rules.judge(dealt.localCheckpoint()).withColumn("by_host", ~clear & ~F.col("kept"))
+    labels = jobs.table(spark, large_dir, "labels").select("doc_id", "quality")
+    rows = judged.select("record.*", "by_host", "host_rate").join(labels, "doc_id", "left").filter("by_host").collect()
+    assert len(rows) > 100
+    assert {r.source for r in rows} == {"poor"} and rows[0].host_rate < 0.5
+    assert not any(r.quality == 1 for r in rows)
+
+
 def test_no_documents(spark, tmp_path):
     folder = save(empty_documents(spark), tmp_path)
     assert jobs.judge_documents(spark, folder).count() == 0
