@@ -24,8 +24,8 @@ BLOCK_BYTES, MOST_BLOCKS = 2 << 20, 10_000
 def anchors(text: Column) -> Column:
     """The anchors of a whole text in order: structs of position (in words, from 0) and hash.
 
-    In a text of fewer than K words every word is an anchor; a text without
-    words, or null, has none.
+    In a text too short to hold such a run every word is an anchor; a text
+    without words, or null, has none.
     """
 
     def of_words(h: Column) -> Column:
@@ -41,7 +41,7 @@ def anchors(text: Column) -> Column:
 
         every_word = F.transform(h, lambda x, i: F.struct(i.alias("position"), x.alias("hash")))
         runs = F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
-        return F.when(F.size(h) < K, every_word).otherwise(let(runs, of_runs))
+        return let(let(runs, of_runs), lambda found: F.when(F.size(found) == 0, every_word).otherwise(found))
 
     return let(F.transform(words(text), lambda w: F.xxhash64(w)), of_words)
 

@@ -107,6 +107,17 @@ def test_fingerprints_of_odd_rows(spark, tmp_path):
     assert [r.fingerprint for r in rows if r.doc_id == 3] == [""]
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rows = [(prose(100 * n + i, n, n), prose(100 * n + i + 50, n, n)) for n in range(1, 15) for i in range(40)]
+    one, other = syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b"))
+    compared = spark.createDataFrame(rows, "a string, b string").select(
+        "a", "b", F.size(one).alias("n"), syncmers.likeness(one, other).alias("likeness")
+    )
+    for row in compared.collect():
+        assert row.n > 0
+        assert row.likeness < 1 or set(row.a.split()) == set(row.b.split())
+
+
 def test_anchors_do_not_depend_on_context(spark):
     middle = prose(9, 200)
     one, other = prose(10, 50) + " " + middle, prose(11, 77) + " " + middle
