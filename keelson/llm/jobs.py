@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import (
+    collocations,
     cross_entropy,
     host_rules,
     license_scan,
     lsh_forest,
     packing,
     passage_model,
+    repeated_passages,
     replication,
     sharding,
     style_tree,
     syncmers,
+    token_alignment,
 )
 from keelson.llm.text import utf8_bytes
 from keelson.session import materialize
@@ -31,12 +34,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
-    """A tokenizer's definition, read from a folder (default: TOKENIZER_DIR) and sent to the tasks as text."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, read from a folder (default: TOKENIZER_DIR) and sent to the tasks."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer's definition as text."""
+    return tokenizer_file(name, folder).decode("utf-8")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A random order of all documents, dealt to 16 shards of equal row counts."""
     docs = table(spark, tables_dir, "documents")
@@ -156,3 +164,28 @@ def compare_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = cross_entropy.sized(materialize(labels, "target-ids"))
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return cross_entropy.loss_difference(docs.join(labels, "doc_id", "left"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a byte-level and a piece tokenizer cut every document alike, and how common its links are in the corpus."""
+    ranks, pieces = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align(table(spark, tables_dir, "documents"), ranks, pieces)
+    return aligned.select(
+        "doc_id", "n_a", "n_b",
+        F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that stand elsewhere too."""
+    found = repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["to"] - part["from"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), least=30, top=2000)
