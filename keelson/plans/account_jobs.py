@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators import accounts, adapters, quality, reconcile
+from keelson.operators import accounts, adapters, quality, reconcile, wallet
 from keelson.plans.context import Context
 from keelson.session import append_table, materialize, replace_table, work_dir
 
@@ -26,14 +26,19 @@ def _archive_and_flag(final: DataFrame, deleted: DataFrame, out: str, name: str)
     replace_table(flagged, f"{out}/{name}")
 
 
+def _wallet_gate(ctx: Context, keys: DataFrame) -> DataFrame:
+    """Which deposit and withdrawal batches may delete, by their own entity's rule."""
+    raw = ctx.records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("raw_rows"))
+    keyed = keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("keyed_rows"))
+    return reconcile.entity_gate(accounts.wallet_batches(ctx.batch_runs), ctx.batch_rules, raw.join(keyed, "batch_id", "left"))
+
+
 def wallet_source_deletes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive and flag the final deposits and withdrawals that a permitted complete snapshot lacks."""
     ctx = Context(spark, tables_dir)
     final = ctx.read("final_wallet_tx")
     keys = accounts.wallet_keys(ctx.records)
-    raw = ctx.records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    keyed = keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("keyed_rows"))
-    gate = reconcile.entity_gate(accounts.wallet_batches(ctx.batch_runs), ctx.batch_rules, raw.join(keyed, "batch_id", "left"))
+    gate = _wallet_gate(ctx, keys)
     missing = accounts.missing_wallet_rows(ctx.batch_runs, final, keys)
     deleted = materialize(reconcile.first_permitted(missing, gate), "wallet-deletes")
     _archive_and_flag(final, deleted, out_dir or work_dir(spark, "wallet-deletes"), "final_wallet_tx")
@@ -41,6 +46,32 @@ def wallet_source_deletes(spark: SparkSession, tables_dir: str, out_dir: str | N
     return final.join(deleted, "id").select(*columns)
 
 
+def wallet_sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the final wallet table in step with all deposit and withdrawal batches, in batch order.
+
+    Writes the deleted rows' images, then the final table, then one audit row per batch.
+    """
+    ctx = Context(spark, tables_dir)
+    out = out_dir or work_dir(spark, "wallet-sync")
+    feeds = ctx.records.filter(F.col("source_entity").isin(*accounts.TRANSACTION_TYPES))
+    keys = materialize(accounts.wallet_keys(feeds), "wallet-keys")
+    gate = materialize(_wallet_gate(ctx, keys), "wallet-gate")
+    permitted = ctx.batch_runs.join(gate.filter("may_delete").select("batch_id"), "batch_id", "left_semi")
+    staged = adapters.adapt(quality.valid_rows(quality.validated(feeds, ctx.routes)), "wallet_tx")
+    final = ctx.read("final_wallet_tx")
+    synced = materialize(wallet.sync(final, staged, ctx.batch_runs, permitted, keys), "wallet-synced")
+
+    key = ["brand", "transaction_type", "platform", "reference_id"]
+    history = synced.select(F.col("id").alias("final_id"), *key, F.explode("images").alias("image")).select("final_id", *key, "image.*")
+    replace_table(history, f"{out}/final_wallet_tx_delete_history")
+    table = replace_table(synced.drop("images"), f"{out}/final_wallet_tx")
+    deleted = history.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_marked_deleted"))
+    audit = gate.join(deleted, "batch_id", "left").fillna(0, ["rows_marked_deleted"])
+    replace_table(audit, f"{out}/wallet_delete_audit")
+    values = ["amount", "status", "transaction_date", "source_updated_at", "is_source_deleted", "source_deleted_batch_id"]
+    return table.select("id", *key, *values)
+
+
 def player_source_deletes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accounts that a complete list of their registration window lacks; those the rule allows are archived and flagged."""
     ctx = Context(spark, tables_dir)

@@ -6,37 +6,47 @@ jobs asking for "the staged game rows" mean exactly the same rows.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import SparkSession
 
 from keelson.operators import adapters, quality, reconcile
-from keelson.session import Tables, materialize
-from keelson.sources import landed
+from keelson.session import Tables, checkpoint_root
+from keelson.sources.raw_store import RawStore
 
 
 class Context(Tables):
     """Tables of one folder plus the derived DataFrames most jobs share."""
 
-    def __init__(self, spark: SparkSession, root: str, routes: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, routes: DataFrame | None = None, raw_dir: str | None = None):
         super().__init__(spark, root)
         self._routes = routes
+        self._raw_dir = raw_dir
 
     @property
     def routes(self) -> DataFrame:
         return self._routes if self._routes is not None else self.adapter_routes
 
     @cached_property
-    def records(self) -> DataFrame:
-        """Records with lineage and the parsed payload (``doc``).
+    def raw_store(self) -> RawStore:
+        """The store of landed records, with every listed file loaded.
 
-        Most jobs read the records along several branches (validation, keys,
-        counts, the upsert).  They are materialised once in the checkpoint
-        folder, as a raw-event table would be, so that the scan, the
-        de-duplicating shuffle and the JSON parse run once per job.
+        Without a ``raw_dir``, the jobs of one application share a store under
+        the checkpoint folder for each table folder, so that landed lines are
+        parsed once and not by every job.
         """
-        return materialize(landed.parsed_records(self.landed_lines, self.landed_objects), "records")
+        name = hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        application = self.spark.sparkContext.applicationId
+        store = RawStore(self.spark, self._raw_dir or f"{checkpoint_root(self.spark)}/raw-store-{application}-{name}")
+        store.load(self.landed_lines, self.landed_objects)
+        return store
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Records with lineage and the parsed payload (``doc``)."""
+        return self.raw_store.events().drop("payload_hash")
 
     @cached_property
     def checked(self) -> DataFrame:

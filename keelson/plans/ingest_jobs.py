@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.fingerprint import fingerprint_columns
 from keelson.plans.context import Context
-from keelson.session import append_table, work_dir, written
+from keelson.session import append_table, work_dir
 from keelson.sources import files, landed, paths, queue
+from keelson.sources.raw_store import RawStore
 
 
 def scan_jsonl_gz(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,52 +50,6 @@ def payload_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-class RawStore:
-    """A raw-event store of Parquet tables under one root folder.
-
-    ``load`` registers files, appends raw events keyed by (file, line),
-    records a fingerprint per payload and reports keys that match no
-    layout.  Existing rows always win, so a rerun appends nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def _existing(self, name: str) -> DataFrame | None:
-        path = self._path(name)
-        return self.spark.read.parquet(path) if written(self.spark, path) else None
-
-    def load(self, lines: DataFrame, objects: DataFrame) -> dict[str, int]:
-        registry_old = self._existing("file_registry")
-        registry_new = landed.file_registry(lines, objects)
-        if registry_old is not None:
-            registry_new = registry_new.join(registry_old.select(*landed.FILE_KEY), landed.FILE_KEY, "left_anti")
-        registry_new.write.mode("append").parquet(self._path("file_registry"))
-
-        events_old = self._existing("raw_events")
-        candidates = landed.raw_events(lines, objects)
-        fresh = landed.append_new_lines(events_old, candidates)
-        fp = fingerprint_columns(F.col("payload"))
-        fresh = fresh.withColumn("payload_hash", fp["payload_hash"])
-        fresh.write.mode("append").parquet(self._path("raw_events"))
-
-        landed.unmatched_keys(objects).write.mode("overwrite").parquet(self._path("load_errors"))
-        return {"raw_events": self.spark.read.parquet(self._path("raw_events")).count()}
-
-    def events(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("raw_events"))
-
-    def registry(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("file_registry"))
-
-    def errors(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("load_errors"))
-
-
 def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed data file into a fresh raw store; return the stored events."""
     ctx = Context(spark, tables_dir)
