@@ -25,7 +25,7 @@ CHUNK = pa.schema(
     {"group": pa.int64(), "lang": pa.string()} | dict.fromkeys(["words", "suffixes", "levels", "times"], pa.binary())
 )
 PHRASE = pa.schema({"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()})
-#: Characters of text that are read together.
+#: Characters of a language's texts that are read together.
 LOT = 4_000_000
 #: Upper case to lower, what ends a piece to a line feed, tabs to spaces.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -56,16 +56,19 @@ def _prefix_buckets(hashes: np.ndarray, suffixes: np.ndarray, buckets: int) -> I
 
 
 def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language at a time."""
+    """Texts of one language at a time, in lots as large as can be."""
     lots: dict[str, list[str]] = {}
-    size = 0
+    sizes: dict[str, int] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             lots.setdefault(lang, []).append(text)
-            size += len(text)
-            if size > LOT:
+            sizes[lang] = sizes.get(lang, 0) + len(text)
+            if sizes[lang] > LOT:
+                yield lang, lots.pop(lang)
+                sizes.pop(lang)
+            elif sum(sizes.values()) > 4 * LOT:
                 yield from lots.items()
-                lots, size = {}, 0
+                lots, sizes = {}, {}
     yield from lots.items()
 
 
