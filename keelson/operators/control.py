@@ -110,6 +110,10 @@ def watermark_init(configs: DataFrame, watermarks: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("last_successful_from"),
         F.lit(None).cast("timestamp").alias("last_successful_to"),
         F.lit(None).cast("string").alias("last_batch_id"),
+        F.lit(None).cast("string").alias("last_s3_bucket"),
+        F.lit(None).cast("string").alias("last_s3_key"),
+        F.xxhash64(*FEED).alias("watermark_id"),
+        F.current_timestamp().alias("updated_at"),
     )
 
 
@@ -122,10 +126,9 @@ def watermark_advance(watermarks: DataFrame, batch_runs: DataFrame) -> DataFrame
         & F.col("requested_to").isNotNull()
     )
     best = ok.groupBy(*FEED).agg(
-        F.max(F.struct("requested_to", "started_at", "batch_id", "requested_from", "s3_key")).alias("_c")
+        F.max(F.struct("requested_to", "started_at", "batch_id", "requested_from", "s3_bucket", "s3_key")).alias("_c")
     )
-    w = watermarks.select(*FEED, "last_successful_from", "last_successful_to", "last_batch_id", "last_s3_key")
-    both = w.join(best, FEED, "full")
+    both = watermarks.join(best, FEED, "full")
     move = F.col("_c").isNotNull() & (F.col("last_successful_to").isNull() | (F.col("_c.requested_to") > F.col("last_successful_to")))
     return both.select(
         *FEED,
@@ -133,6 +136,9 @@ def watermark_advance(watermarks: DataFrame, batch_runs: DataFrame) -> DataFrame
         F.when(move, F.col("_c.requested_to")).otherwise(F.col("last_successful_to")).alias("last_successful_to"),
         F.when(move, F.col("_c.batch_id")).otherwise(F.col("last_batch_id")).alias("last_batch_id"),
         F.when(move, F.col("_c.s3_key")).otherwise(F.col("last_s3_key")).alias("last_s3_key"),
+        F.when(move, F.col("_c.s3_bucket")).otherwise(F.col("last_s3_bucket")).alias("last_s3_bucket"),
+        F.coalesce("watermark_id", F.xxhash64(*FEED)).alias("watermark_id"),
+        F.when(move, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 
@@ -315,6 +321,7 @@ def seed_rules(configs: DataFrame, rules: DataFrame) -> DataFrame:
     defaults = configs.sparkSession.createDataFrame(DEFAULT_RULES, schema)
     new = configs.select(*FEED).distinct().join(rules.select(*FEED), FEED, "left_anti").join(defaults, "source_entity")
     settings = {
+        "final_schema": "final_consolidated",
         "current_pull_frequency_minutes": 5,
         "current_overlap_minutes": 10,
         "safety_delay_minutes": 5,
@@ -347,7 +354,7 @@ def config_upsert(configs: DataFrame, incoming: DataFrame, as_of: dt.datetime |
     """Merge incoming pull configs: listed columns overwritten and the feed
     re-enabled; new feeds inserted with all incoming values."""
     now = _ts(as_of) if as_of is not None else F.current_timestamp()
-    old = configs.select(*FEED, *[F.col(c).alias(f"_o_{c}") for c in CONFIG_COLUMNS + ["updated_at"]])
+    old = configs.select(*FEED, *[F.col(c).alias(f"_o_{c}") for c in CONFIG_COLUMNS + ["config_id", "created_at", "updated_at"]])
     new = incoming.select(*FEED, *[F.col(c).alias(f"_n_{c}") for c in CONFIG_COLUMNS if c != "enabled"])
     both = old.join(new, FEED, "full")
     has_old = F.col("_o_pull_frequency_minutes").isNotNull() | F.col("_o_default_run_type").isNotNull()
@@ -361,7 +368,9 @@ def config_upsert(configs: DataFrame, incoming: DataFrame, as_of: dt.datetime |
         else:
             cols[c] = F.when(has_old, F.col(f"_o_{c}")).otherwise(F.col(f"_n_{c}"))
     cols["updated_at"] = F.when(has_new, now).otherwise(F.col("_o_updated_at"))
-    return both.select(*FEED, *[cols[c].alias(c) for c in CONFIG_COLUMNS], cols["updated_at"].alias("updated_at"))
+    cols["config_id"] = F.coalesce("_o_config_id", F.xxhash64(*FEED))
+    cols["created_at"] = F.coalesce("_o_created_at", now)
+    return both.select(*FEED, *[column.alias(name) for name, column in cols.items()])
 
 
 def feed_health(

@@ -47,14 +47,16 @@ def watermark_init(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Append an empty watermark for every enabled feed lacking one; returns the appended table."""
     ctx = Context(spark, tables_dir)
     new = control.watermark_init(ctx.feed_configs, ctx.watermarks)
-    return append_table(new, f"{out_dir or work_dir(spark, 'watermark-init')}/watermarks", control.FEED)
+    table = append_table(new, f"{out_dir or work_dir(spark, 'watermark-init')}/watermarks", control.FEED)
+    return table.select(*control.FEED, "last_successful_from", "last_successful_to", "last_batch_id")
 
 
 def watermark_advance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the watermarks moved to the newest landed window of each feed."""
     ctx = Context(spark, tables_dir)
     moved = control.watermark_advance(ctx.watermarks, ctx.batch_runs)
-    return replace_table(moved, f"{out_dir or work_dir(spark, 'watermark-advance')}/watermarks")
+    table = replace_table(moved, f"{out_dir or work_dir(spark, 'watermark-advance')}/watermarks")
+    return table.select(*control.FEED, "last_successful_from", "last_successful_to", "last_batch_id", "last_s3_key")
 
 
 def batch_register(
@@ -128,7 +130,8 @@ def feed_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
 def config_upsert(spark: SparkSession, tables_dir: str, incoming: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write the config table with incoming pull-config rows merged in."""
     merged = control.config_upsert(Context(spark, tables_dir).feed_configs, incoming)
-    return replace_table(merged, f"{out_dir or work_dir(spark, 'config-upsert')}/feed_configs")
+    table = replace_table(merged, f"{out_dir or work_dir(spark, 'config-upsert')}/feed_configs")
+    return table.select(*control.FEED, *control.CONFIG_COLUMNS, "updated_at")
 
 
 def rule_seed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

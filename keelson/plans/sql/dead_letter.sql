@@ -1,18 +1,17 @@
 -- done, retry or dead per notified object.
 WITH b AS (
-  SELECT message_id, receive_count, received_at, outcome, error_message,
+  SELECT row_number() OVER () AS delivery, receive_count, received_at, outcome, error_message,
     CASE WHEN json_type(body, '$.Message') = 'VARCHAR' THEN json_extract_string(body, '$.Message') ELSE body END AS doc
   FROM queue_deliveries WHERE json_valid(body)
 ),
 r AS (
-  SELECT message_id, receive_count, received_at, outcome, error_message, unnest(CAST(json_extract(doc, '$.Records') AS JSON[])) AS rec
+  SELECT delivery, receive_count, received_at, outcome, error_message, unnest(CAST(json_extract(doc, '$.Records') AS JSON[])) AS rec
   FROM b WHERE json_valid(doc) AND json_type(doc, '$.Records') = 'ARRAY'
 ),
 ev AS (
-  SELECT message_id, receive_count, received_at, outcome, error_message,
+  SELECT DISTINCT delivery, receive_count, received_at, outcome, error_message,
     json_extract_string(rec, '$.s3.bucket.name') AS s3_bucket,
-    url_decode(replace(json_extract_string(rec, '$.s3.object.key'), '+', ' ')) AS s3_key,
-    TRY_CAST(json_extract_string(rec, '$.eventTime') AS TIMESTAMPTZ) AS event_time
+    url_decode(replace(json_extract_string(rec, '$.s3.object.key'), '+', ' ')) AS s3_key
   FROM r
   WHERE json_type(rec, '$.s3.bucket.name') = 'VARCHAR' AND json_extract_string(rec, '$.s3.bucket.name') <> ''
     AND json_type(rec, '$.s3.object.key') = 'VARCHAR' AND json_extract_string(rec, '$.s3.object.key') <> ''

@@ -24,16 +24,16 @@ def _string_at(doc, path: str):
 
 
 def object_events_flatten(deliveries: DataFrame) -> DataFrame:
-    """One row per object-created record of every delivery, redeliveries included."""
+    """One row per object-created record of every delivery, redeliveries included; ``delivery`` numbers the deliveries."""
     body = P.json_object(F.col("body"))
-    d = deliveries.withColumn("_body", body)
+    d = deliveries.withColumns({"_body": body, "delivery": F.monotonically_increasing_id()})
     inner = P.json_object(_string_at(F.col("_body"), "$.Message"))
     d = d.withColumn(
         "_doc", F.when(_string_at(F.col("_body"), "$.Message").isNotNull(), inner).otherwise(F.col("_body"))
     )
     records = F.try_variant_get(F.col("_doc"), "$.Records", "array<variant>")
     e = d.select(
-        "message_id", "receive_count", "received_at", "outcome", "error_message", F.explode(records).alias("_r")
+        "delivery", "message_id", "receive_count", "received_at", "outcome", "error_message", F.explode(records).alias("_r")
     )
     bucket = _string_at(F.col("_r"), "$.s3.bucket.name")
     raw_key = _string_at(F.col("_r"), "$.s3.object.key")
@@ -75,7 +75,11 @@ def arrival_log(events: DataFrame) -> DataFrame:
 
 
 def dead_letter(events: DataFrame, max_failures: int = DEAD_LETTER_AFTER) -> DataFrame:
-    """done, retry or dead per notified object; dead ones keep their last error."""
+    """done, retry or dead per notified object; dead ones keep their last error.
+
+    A delivery that names an object several times counts once.
+    """
+    events = events.dropDuplicates(["delivery", *OBJECT])
     last_error = F.max_by(
         "error_message", F.when(F.col("error_message").isNotNull(), F.struct("received_at", "receive_count"))
     )
