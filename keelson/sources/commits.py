@@ -42,12 +42,13 @@ class CommittedTables:
         return log is not None and not log.filter(F.col("name") == name).isEmpty()
 
     def _merged(self, parts: list[str], key: str | None) -> DataFrame:
+        if key is None:
+            return self.spark.read.parquet(*parts)
         frames = [self.spark.read.parquet(part) for part in parts]
         rows = frames[0]
         for newer in frames[1:]:
             # Changes are few, so Spark sends their keys to the rows they replace.
-            old = rows if key is None else rows.join(newer.select(key), key, "left_anti").select(*rows.columns)
-            rows = old.unionByName(newer)
+            rows = rows.join(newer.select(key), key, "left_anti").select(*rows.columns).unionByName(newer)
         return rows
 
     def read(self, name: str, start: str | None = None, key: str | None = None) -> DataFrame:

@@ -1,104 +1,147 @@
-"""Streams over landed files and change logs.
-
-Landed objects live under ``<root>/<bucket>/<key>``.  The file stream
-source lists new files, hands them out oldest first (``maxFilesPerTrigger``
-bounds a micro-batch) and records every consumed file in its checkpoint,
-so a restart resumes where it stopped and a file offered again is skipped.
+"""Streams over landed files.
+
+Landed objects live under ``<root>/<bucket>/<key>``.  The file stream source
+lists new files, hands them out oldest first (``maxFilesPerTrigger`` bounds a
+micro-batch) and records every consumed file in its checkpoint.  A file log
+beside the output says of each file whether its records are stored, so a file
+offered again is skipped and one that could not be read is tried again once it
+has been replaced.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.payload import json_object, strip_ws
 from keelson.sources import landed
-from keelson.sources.paths import path_columns
+from keelson.sources.paths import key_matches
 from keelson.streaming.runner import read_sink, run_to_end, write_epoch
 
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+LINES = "path string, modified long, line_no int, line string, error string"
+FILE_LOG = "s3_bucket string, s3_key string, last_modified timestamp, error string"
+RAW_EVENTS = (
+    "s3_bucket string, s3_key string, line_no int, brand_key string, source_entity string, batch_id string, payload string, is_json boolean"
+)
+NO_LAYOUT = "key_matches_no_layout"
+#: Bytes of text that a task gathers before it hands lines on.
+LINES_TOGETHER = 8_000_000
+
 
 def landed_file_stream(spark: SparkSession, root: str, files_per_batch: int = 64) -> DataFrame:
-    """Whole landed data files as a stream: path, arrival time and text."""
+    """Landed data files as a stream of stored bytes."""
     return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.jsonl.gz")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(root)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("last_modified"),
-            "value",
-        )
     )
 
 
 def object_of_path(path: F.Column, root_name: str) -> dict[str, F.Column]:
-    """(bucket, key) of a file stored as <root>/<bucket>/<key>.
-
-    File paths arrive URI-escaped; '+' is protected before decoding so
-    that a literal '+' in a key (as in '+0800') survives.
-    """
+    """(bucket, key) of a file stored as <root>/<bucket>/<key>, from its plain path."""
     rel = F.substring_index(path, f"/{root_name}/", -1)
-    decoded = F.try_url_decode(F.regexp_replace(rel, r"\+", "%2B"))
     return {
-        "s3_bucket": F.substring_index(decoded, "/", 1),
-        "s3_key": F.regexp_extract(decoded, r"^[^/]*/(.*)$", 1),
+        "s3_bucket": F.substring_index(rel, "/", 1),
+        "s3_key": F.regexp_extract(rel, r"^[^/]*/(.*)$", 1),
     }
 
 
-def file_records(files: DataFrame, root_name: str) -> DataFrame:
-    """Records (non-blank lines, physical numbers) of a batch of whole files."""
-    obj = object_of_path(F.col("path"), root_name)
-    lines = files.select(
-        obj["s3_bucket"].alias("s3_bucket"),
-        obj["s3_key"].alias("s3_key"),
-        "last_modified",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    )
-    records = lines.select(
-        "s3_bucket",
-        "s3_key",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        strip_ws(F.col("line")).alias("payload"),
-        "last_modified",
-    ).filter(F.col("payload") != "")
-    return records
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbered lines of gzip files; each file ends with a row 0 that names its error, if any."""
+    for batch in batches:
+        for path, modified, content in zip(batch["path"], batch["modified"], batch["content"]):
+            rows, size, error = [], 0, None
+            try:
+                with gzip.open(io.BytesIO(content)) as text:
+                    for number, line in enumerate(text, 1):
+                        rows.append((path, modified, number, line.decode("utf-8", "replace"), None))
+                        size += len(line)
+                        if size > LINES_TOGETHER:
+                            yield pd.DataFrame(rows, columns=["path", "modified", "line_no", "line", "error"])
+                            rows, size = [], 0
+            except (OSError, EOFError, zlib.error) as problem:
+                error = f"unreadable: {problem}"
+            rows.append((path, modified, 0, None, error))
+            yield pd.DataFrame(rows, columns=["path", "modified", "line_no", "line", "error"])
+
+
+def _replaced_files(spark: SparkSession, root: str, root_name: str, log: DataFrame) -> list[str]:
+    """Paths of files that could not be read and have been replaced since.
+
+    Only their names reach the driver, which lists all files of the root anyway.
+    """
+    unreadable = F.coalesce(F.col("error").startswith("unreadable"), F.lit(False))
+    failed = log.groupBy(*landed.FILE_KEY).agg(F.bool_and(unreadable).alias("failed")).filter("failed")
+    if failed.isEmpty():
+        return []
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl.gz").load(root)
+    present = files.select("path", F.col("modificationTime").alias("last_modified"), *[c.alias(n) for n, c in object_of_path(F.col("path"), root_name).items()])
+    replaced = present.join(failed, landed.FILE_KEY, "left_semi").join(log, [*landed.FILE_KEY, "last_modified"], "left_anti")
+    return [row.path for row in replaced.select("path", "last_modified").orderBy("last_modified", "path").collect()]
+
+
+def consume_files(
+    spark: SparkSession, root: str, log: str, checkpoint: str, store: Callable[[DataFrame, int], None], files_per_batch: int = 64
+) -> None:
+    """Hand the records of every landed file to ``store(records, epoch)``, then note the files as done.
+
+    Records are non-blank lines with s3_bucket, s3_key, physical line_no,
+    payload and last_modified.  A file is stored whole or not at all: one that
+    cannot be unpacked is logged with its error, and the others go on.  When
+    all new files are done, replaced ones are taken as epochs below zero.
+    """
+    root_name = root.rstrip("/").rsplit("/", 1)[-1]
 
+    def handle(files: DataFrame, epoch: int) -> None:
+        done = read_sink(spark, log, FILE_LOG, without_epoch=epoch).filter("error IS NULL").select(*landed.FILE_KEY)
+        fresh = files.withColumns(object_of_path(F.col("path"), root_name)).join(done, landed.FILE_KEY, "left_anti")
+        fresh = fresh.select("path", F.unix_micros("modificationTime").alias("modified"), "content")
+        lines = fresh.mapInPandas(_unpack, LINES).withColumns(
+            object_of_path(F.col("path"), root_name) | {"last_modified": F.timestamp_micros("modified")}
+        )
+        lines = lines.persist()
+        outcome = lines.filter("line_no = 0")
+        failed = outcome.filter("error IS NOT NULL").select(*landed.FILE_KEY)
+        records = lines.filter("line_no > 0").join(failed, landed.FILE_KEY, "left_anti")
+        records = records.select(*landed.LINE_KEY, strip_ws(F.col("line")).alias("payload"), "last_modified")
+        store(records.filter("payload <> ''"), epoch)
+        error = F.coalesce("error", F.when(~key_matches(F.col("s3_key")), F.lit(NO_LAYOUT)))
+        write_epoch(outcome.select(*landed.FILE_KEY, "last_modified", error.alias("error")), log, epoch)
+        lines.unpersist()
 
-def raw_from_files(files: DataFrame, root_name: str) -> DataFrame:
-    """Raw events of a batch of whole files, as a batch load would produce."""
-    records = landed.with_lineage(file_records(files, root_name))
-    return records.withColumn("is_json", json_object(F.col("payload")).isNotNull()).select(*landed.RAW_COLUMNS)
+    run_to_end(landed_file_stream(spark, root, files_per_batch), handle, checkpoint)
+    logged = read_sink(spark, log, FILE_LOG)
+    paths = _replaced_files(spark, root, root_name, logged)
+    if paths:
+        epoch = min(logged.agg(F.min("epoch")).first()[0], 0)
+        for low in range(0, len(paths), files_per_batch):
+            epoch -= 1
+            some = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths[low : low + files_per_batch]]
+            handle(spark.read.format("binaryFile").load(some), epoch)
 
 
 def ingest_stream(spark: SparkSession, root: str, sink: str, checkpoint: str, files_per_batch: int = 64) -> DataFrame:
     """Ingest landed files as they arrive into an append-only raw-event sink.
 
-    Each micro-batch's events are written under its epoch; events whose
-    (file, line) an earlier epoch already stored are skipped, so a file
-    offered again adds nothing.  Keys matching no layout are recorded in
-    ``<sink>_errors`` and do not block the other files.  Returns the sink.
+    The result equals a batch load of the same files.  ``<sink>_files`` lists
+    every file with its error: unreadable, or a key of no known layout.
+    Returns the sink.
     """
-    root_name = root.rstrip("/").rsplit("/", 1)[-1]
-    errors_sink = sink.rstrip("/") + "_errors"
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        files = batch.persist()
-        events = raw_from_files(files, root_name)
-        earlier = read_sink(spark, sink, before_epoch=epoch)
-        if earlier is not None:
-            events = landed.append_new_lines(earlier.select(*landed.LINE_KEY), events)
-        write_epoch(events, sink, epoch)
-        obj = object_of_path(F.col("path"), root_name)
-        keys = files.select(obj["s3_bucket"].alias("s3_bucket"), obj["s3_key"].alias("s3_key"))
-        bad = keys.filter(~path_columns(F.col("s3_key"))["matched"]).withColumn("error", F.lit("key_matches_no_layout"))
-        write_epoch(bad, errors_sink, epoch)
-        files.unpersist()
 
-    run_to_end(landed_file_stream(spark, root, files_per_batch), handle, checkpoint)
-    out = read_sink(spark, sink)
-    if out is None:
-        return spark.createDataFrame([], "s3_bucket string, s3_key string, line_no int, brand_key string, source_entity string, batch_id string, payload string, is_json boolean")
-    return out.select(*landed.RAW_COLUMNS)
+    def store(records: DataFrame, epoch: int) -> None:
+        events = landed.with_lineage(records).withColumn("is_json", json_object(F.col("payload")).isNotNull())
+        write_epoch(events.select(*landed.RAW_COLUMNS), sink, epoch)
+
+    consume_files(spark, root, f"{sink.rstrip('/')}_files", checkpoint, store, files_per_batch)
+    return read_sink(spark, sink, RAW_EVENTS).select(*landed.RAW_COLUMNS)

@@ -6,9 +6,15 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
+from keelson.sources.commits import CommittedTables
+from keelson.streaming import ingest
 from keelson.streaming.ingest import ingest_stream
+from keelson.streaming.stateful import cdc_delete_stream, overlap_dedup_stream
 
 KEY = "raw/source_system=p/brand=br/entity=gameTx/run_type=incremental/date_field=createdDate/window_from=20260310T180000+0800/window_to=20260310T183000+0800/batch_id={b}/part-0001.jsonl.gz"
+ROUTES = "brand_key string, source_entity string, adapter string, enabled boolean"
 
 
 def _write(root: str, bucket: str, key: str, lines: list[str], mtime: int) -> None:
@@ -36,5 +42,80 @@ def test_ingest_restart_adds_only_new_files(spark):
     _write(root, "lnd-br", KEY.format(b="b3"), ['{"id":"4"}'], 1_700_000_300)
     third = ingest_stream(spark, root, sink, ckpt, files_per_batch=1)
     assert third.count() == 5
-    errors = spark.read.parquet(sink + "_errors").collect()
+    errors = spark.read.parquet(sink + "_files").filter("error IS NOT NULL").collect()
     assert [e.s3_key for e in errors] == ["tmp/upload 00-0000.jsonl.gz"]
+
+
+def test_unreadable_file_is_recorded_and_loads_once_replaced(spark):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
+    # made-up records; the second file loses its end, the third is no gzip at all
+    for n, name in enumerate(["b1", "b2", "b3", "b4"]):
+        _write(root, "lnd-br", KEY.format(b=name), [f'{{"id":"{name}-{i}"}}' for i in range(500)], 1_700_000_000 + n)
+    cut = os.path.join(root, "lnd-br", KEY.format(b="b2"))
+    with open(cut, "rb+") as file:
+        file.truncate(os.path.getsize(cut) // 2)
+    with open(os.path.join(root, "lnd-br", KEY.format(b="b3")), "wb") as file:
+        file.write(b"not a gzip file")
+
+    def counts():
+        rows = ingest_stream(spark, root, sink, ckpt, files_per_batch=3).groupBy("batch_id").count().collect()
+        return {row.batch_id: row["count"] for row in rows}
+
+    assert counts() == {"b1": 500, "b4": 500}
+    errors = spark.read.parquet(sink + "_files").filter("error LIKE 'unreadable%'").collect()
+    assert {e.s3_key for e in errors} == {KEY.format(b="b2"), KEY.format(b="b3")}
+    _write(root, "lnd-br", KEY.format(b="b2"), ['{"id":"repaired"}'], 1_700_009_000)
+    assert counts() == {"b1": 500, "b4": 500, "b2": 1}
+    assert counts() == {"b1": 500, "b4": 500, "b2": 1}
+
+
+def test_ingest_resumes_after_its_first_write_failed(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
+    _write(root, "lnd-br", KEY.format(b="b1"), ['{"id":"1"}'], 1_700_000_000)
+
+    def fail(rows, path, epoch):
+        os.makedirs(os.path.join(path, f"epoch={epoch}", "_temporary"))
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "write_epoch", fail)
+        with pytest.raises(Exception, match="disk full"):
+            ingest_stream(spark, root, sink, ckpt)
+    assert ingest_stream(spark, root, sink, ckpt).count() == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10])
+@pytest.mark.parametrize(("from_kept", "kept"), [(False, ["c0", "c3", "c5", "d"]), (True, ["c0", "c2", "c3", "c5", "d"])])
+def test_repeats_within_an_hour_are_dropped(spark, files_per_batch, from_kept, kept):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "kept", "ckpt"))
+    routes = spark.createDataFrame([("br", "gameTx", "nested_game_tx", True)], ROUTES)
+    record = '{"id":"7","platform":"p"}'  # made up
+    minutes = {"c0": 0, "c1": 40, "c2": 80, "c3": 150, "c4": 150, "c5": 230}
+    for name in ["c0", "c1", "c2"]:
+        _write(root, "lnd-br", KEY.format(b=name), [record, record], 1_700_000_000 + 60 * minutes[name])
+    overlap_dedup_stream(spark, root, routes, sink, ckpt, files_per_batch=files_per_batch, from_kept=from_kept)
+    for name in ["c3", "c4", "c5"]:
+        _write(root, "lnd-br", KEY.format(b=name), [record, "{}"], 1_700_000_000 + 60 * minutes[name])
+    _write(root, "lnd-br", KEY.format(b="d"), ['{"id":"7","platform":"p","bet":1}'], 1_700_000_000)
+    out = overlap_dedup_stream(spark, root, routes, sink, ckpt, files_per_batch=files_per_batch, from_kept=from_kept).collect()
+    assert sorted((row.s3_key, row.line_no) for row in out) == [(KEY.format(b=name), 1) for name in kept]
+
+
+def test_change_log_stream_flags_final_rows_once(spark, tiny_dir):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    events, out, ckpt = (os.path.join(scratch, name) for name in ("events", "tables", "ckpt"))
+    final = os.path.join(tiny_dir, "final_game_tx.parquet")
+    log = spark.read.parquet(os.path.join(tiny_dir, "change_events.parquet"))
+    log.repartitionByRange(3, "sequence").sortWithinPartitions("sequence").write.parquet(events)
+    marks = {row.id for row in cdc_delete_stream(spark, events, final, out, ckpt).collect()}
+    # Without its checkpoint the stream offers every event again.
+    again = cdc_delete_stream(spark, events, final, out, ckpt + "-new")
+    before = {row.id: row.is_source_deleted for row in spark.read.parquet(final).collect()}
+    after = {row.id: row for row in CommittedTables(spark, out).read("final_game_tx", final, "id").collect()}
+    assert marks and again.count() == len(marks)
+    assert {i for i, row in after.items() if row.is_source_deleted and not before[i]} == marks and len(after) == len(before)
+    assert all(after[i].source_delete_reason == "cdc_delete_event" for i in marks)
+    assert CommittedTables(spark, out).read("delete_history").count() == len(marks)
