@@ -59,15 +59,14 @@ def pull_cycle(
         records.select("batch_id", F.lit("").alias("s3_key"), F.col("page").alias("line_no"), "payload", F.lit(True).alias("is_json")),
         ledger,
     )
-    files.write_landing(rows, landing_root)
+    sums = files.write_landing(rows, landing_root)
     written = files.written_batch_counts(ctx.spark, landing_root)
-    sums = files.file_checksums(ctx.spark, landing_root)
     first = sums.groupBy("batch_id").agg(F.min(F.struct("path", "file_name")).alias("_f")).select(
         "batch_id", F.col("_f.file_name").alias("file_name"), F.col("_f.path").alias("s3_key")
     )
     landed_files = written.join(first, "batch_id", "inner")
     manifests = files.manifests_of(ledger, landed_files.drop("s3_key"), sums)
-    files.write_manifests(manifests, landing_root)
+    files.write_manifests(manifests)
     ledger = ledger.join(first.select("batch_id", "s3_key"), "batch_id", "left")
     empty = F.col("status") == "api_empty"
     reached = ledger.withColumns(

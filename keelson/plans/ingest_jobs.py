@@ -96,17 +96,16 @@ def manifest_build(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ctx = Context(spark, tables_dir)
     root = out_dir or work_dir(spark, "landing")
     rows = files.landing_rows(ctx.records, ctx.batch_runs)
-    files.write_landing(rows, root)
+    sums = files.write_landing(rows, root)
     counts = landed.scan_jsonl_gz(ctx.landed_lines, ctx.landed_objects)
     counts = landed.with_lineage(counts).groupBy("batch_id").agg(F.count(F.lit(1)).alias("record_count"))
     listed = paths.with_path_columns(landed.data_objects(ctx.landed_objects)).filter("matched")
     first = listed.groupBy("batch_id").agg(F.min("s3_key").alias("_first_key"))
     first = first.withColumn("file_name", F.regexp_extract(F.col("_first_key"), r"([^/]+)$", 1)).drop("_first_key")
     counts = first.join(counts, "batch_id", "left").fillna(0, ["record_count"])
-    sums = files.file_checksums(spark, root)
     manifests = files.manifests_of(ctx.batch_runs, counts, sums)
-    files.write_manifests(manifests, root)
-    return manifests.drop("source_system")
+    files.write_manifests(manifests)
+    return manifests.drop("source_system", "folder")
 
 
 def manifest_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
