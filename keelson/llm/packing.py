@@ -32,25 +32,33 @@ _TAIL = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit integers, tokenizing each distinct word once.
 
-    Right for tokenizers that ignore case, drop white space, and never join
-    words across it or letters with the punctuation behind them.
+    Right for tokenizers that ignore case, drop white space, mark the end of a
+    word, and never join words across white space or letters with the
+    punctuation behind them.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        rest = []
+        plain, rest = [], []
         for word in words:
-            if word.isascii() and word.isalpha() and word.islower():
-                # Nothing to normalize or split: the model alone gives the tokens, in half the time.
-                self.known[word] = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
-            else:
-                rest.append(word)
+            (plain if word.isascii() and word.isalpha() and word.islower() else rest).append(word)
+        for low in range(0, len(plain), 5_000):
+            some = plain[low : low + 5_000]
+            # Such words are never split, so one call serves many: each ends with its only closing token.
+            ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = 4 * (np.flatnonzero(self.closing[ids]) + 1)
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
         for low in range(0, len(rest), 5_000):
             some = rest[low : low + 5_000]
             for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -58,24 +66,20 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self.known
-        split = [re.split(r"[ \t\r\n]+", text) for text in texts]
-        distinct = set()
-        for words in split:
-            distinct.update(words)
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         parts = {}
-        for word in distinct:
-            if word not in known:
-                stem = word.rstrip(_TAIL)
-                # A special token's text is not to be taken apart, nor letters whose case depends on their neighbours.
-                parts[word] = (stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalnum() else (word, "")
-        new = list({part for pair in parts.values() for part in pair if part not in known})
-        self._learn(new)
+        for word in set().union(*split).difference(known):
+            stem = word.rstrip(_TAIL)
+            # A special token's text is not to be taken apart, nor letters whose case depends on their neighbours.
+            parts[word] = (stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalnum() else (word, "")
+        new = {part for pair in parts.values() for part in pair}.difference(known)
+        self._learn(list(new))
         for word, (stem, tail) in parts.items():
             known[word] = known[stem] + known[tail]
-        encoded = [b"".join([known[word] for word in words]) for words in split]
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
         if len(known) > REMEMBERED_WORDS:
             # Common words come early; the latest ones make room.
-            for word in {*new, *parts}:
+            for word in new.union(parts):
                 del known[word]
         return encoded
 
