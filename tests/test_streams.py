@@ -104,6 +104,18 @@ def test_repeats_within_an_hour_are_dropped(spark, files_per_batch, from_kept, k
     assert sorted((row.s3_key, row.line_no) for row in out) == [(KEY.format(b=name), 1) for name in kept]
 
 
+@pytest.mark.parametrize("from_kept", [False])
+def test_repeats_in_many_small_files_meet_in_one_micro_batch(spark, from_kept):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "kept", "ckpt"))
+    routes = spark.createDataFrame([("br", "gameTx", "nested_game_tx", True)], ROUTES)
+    for n in range(90):
+        _write(root, "lnd-br", KEY.format(b=f"c{n:02}"), ['{"id":"7","platform":"p"}'], 1_700_000_000 + 60 * n)  # made up
+    out = overlap_dedup_stream(spark, root, routes, sink, ckpt, from_kept=from_kept).collect()
+    assert sorted(row.s3_key for row in out) == [KEY.format(b=name) for name in (["c00", "c61"] if from_kept else ["c00"])]
+    assert spark.read.parquet(sink + "_files").select("epoch").distinct().count() == 1
+
+
 def test_change_log_stream_flags_final_rows_once(spark, tiny_dir):
     scratch = tempfile.mkdtemp(prefix="keelson-stream-")
     events, out, ckpt = (os.path.join(scratch, name) for name in ("events", "tables", "ckpt"))
