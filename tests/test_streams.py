@@ -104,7 +104,7 @@ def test_repeats_within_an_hour_are_dropped(spark, files_per_batch, from_kept, k
     assert sorted((row.s3_key, row.line_no) for row in out) == [(KEY.format(b=name), 1) for name in kept]
 
 
-@pytest.mark.parametrize("from_kept", [False])
+@pytest.mark.parametrize("from_kept", [False, True])
 def test_repeats_in_many_small_files_meet_in_one_micro_batch(spark, from_kept):
     scratch = tempfile.mkdtemp(prefix="keelson-stream-")
     root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "kept", "ckpt"))
