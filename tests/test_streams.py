@@ -46,6 +46,16 @@ def test_ingest_restart_adds_only_new_files(spark):
     assert [e.s3_key for e in errors] == ["tmp/upload 00-0000.jsonl.gz"]
 
 
+def test_small_files_share_a_micro_batch(spark):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
+    for n in range(150):
+        _write(root, "lnd-br", KEY.format(b=f"b{n}"), [f'{{"id":"{n}"}}'], 1_700_000_000 + n)  # made-up records
+    assert ingest_stream(spark, root, sink, ckpt).count() == 150
+    log = spark.read.parquet(sink + "_files")
+    assert log.count() == 150 and log.select("epoch").distinct().count() == 1
+
+
 def test_unreadable_file_is_recorded_and_loads_once_replaced(spark):
     scratch = tempfile.mkdtemp(prefix="keelson-stream-")
     root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
