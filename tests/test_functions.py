@@ -97,3 +97,16 @@ def test_landing_path_metadata_layouts(spark):
 def test_integers_of_any_length_keep_their_digits():
     text = '{"n":' + "7" * 5000 + "}"
     assert canonical_text(text) == text
+
+
+def _plan(spark, expr) -> str:
+    df = spark.createDataFrame([("{}",)], "p string").select(P.json_object(F.col("p")).alias("d"), "p").repartition(2)
+    return df.select(expr.alias("out"))._jdf.queryExecution().analyzed().toString().splitlines()[0].lower()
+
+
+def test_a_payload_is_parsed_once(spark):
+    assert _plan(spark, P.json_object(F.col("p"))).count("parse_json(") == 1
+
+
+def test_the_id_rule_reads_its_value_once(spark):
+    assert _plan(spark, P.blank_id(F.col("d"), "$.id")).count("variant_get(") == 1
