@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 
+from keelson.operators.staging import append_batches
 from keelson.plans import staging_jobs
 from keelson.plans.context import Context
 from keelson.sources import landed
@@ -37,3 +38,28 @@ def test_jobs_on_one_feed_read_its_partitions(spark, tiny_dir):
     assert "brand_key" in filters and "source_entity" in filters
     assert records.count() > 0
     assert staging_jobs.adapter_routing(spark, tiny_dir).count() > 0
+
+
+def test_records_are_parsed_where_they_are_written(spark, tiny_dir, tmp_path, monkeypatch):
+    parse, plans = landed.parsed, []
+
+    def noted(records):
+        plans.append(records._jdf.queryExecution().analyzed().toString())
+        return parse(records)
+
+    monkeypatch.setattr(landed, "parsed", noted)
+    ctx = Context(spark, tiny_dir)
+    RawStore(spark, str(tmp_path)).load(ctx.landed_lines, ctx.landed_objects)
+    # Dealing rows out comes first, so that only text is sent between machines.
+    assert len(plans) == 1 and "RebalancePartitions" in plans[0]
+
+
+def test_staging_counts_only_lines_it_lacked(spark, tmp_path):
+    # made-up lines: one file is staged in part, another is staged whole
+    lines = [("b", "f1", n, "x") for n in range(4)] + [("b", "f2", 1, "y")]
+    mapped = spark.createDataFrame(lines, "s3_bucket string, s3_key string, line_no int, batch_id string")
+    path = str(tmp_path / "game_tx")
+    append_batches(mapped.filter("line_no < 2"), path)
+    assert {(r.batch_id, r.inserted) for r in append_batches(mapped, path).collect()} == {("x", 2), ("y", 0)}
+    assert {(r.batch_id, r.inserted) for r in append_batches(mapped.filter("batch_id = 'x'"), path).collect()} == {("x", 0)}
+    assert spark.read.parquet(path).count() == 5
