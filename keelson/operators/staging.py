@@ -16,11 +16,14 @@ def append_batches(mapped: DataFrame, path: str) -> DataFrame:
     Returns, per batch with mapped rows, how many of them were inserted.
     """
     spark = mapped.sparkSession
-    staged = F.lit(False)
-    rows = mapped.select(*LINE, "batch_id")
+
+    def counted(rows: DataFrame, sign: int, offered: bool = False) -> DataFrame:
+        return rows.groupBy("batch_id").agg((sign * F.count(F.lit(1))).alias("rows"), F.lit(offered).alias("offered"))
+
+    # What the table holds after the append less what it held before: counts of batches, no second search for lines.
+    changes = counted(mapped, 0, offered=True)
     if written(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(*LINE, F.lit(True).alias("staged")), LINE, "left")
-        staged = F.col("staged").isNotNull()
-    inserted = materialize(rows.groupBy("batch_id").agg(F.count_if(~staged).alias("inserted")), "inserted")
-    append_table(mapped, path, LINE)
-    return inserted
+        changes = changes.unionByName(counted(spark.read.parquet(path), -1))
+    changes = materialize(changes, "staged-before").unionByName(counted(append_table(mapped, path, LINE), 1))
+    totals = changes.groupBy("batch_id").agg(F.sum("rows").alias("inserted"), F.max("offered").alias("offered"))
+    return materialize(totals.filter("offered").drop("offered"), "inserted")
