@@ -11,7 +11,7 @@ import pytest
 from keelson.sources.commits import CommittedTables
 from keelson.streaming import ingest
 from keelson.streaming.ingest import ingest_stream
-from keelson.streaming.stateful import cdc_delete_stream, overlap_dedup_stream
+from keelson.streaming.stateful import _keyed_game_records, cdc_delete_stream, overlap_dedup_stream
 
 KEY = "raw/source_system=p/brand=br/entity=gameTx/run_type=incremental/date_field=createdDate/window_from=20260310T180000+0800/window_to=20260310T183000+0800/batch_id={b}/part-0001.jsonl.gz"
 ROUTES = "brand_key string, source_entity string, adapter string, enabled boolean"
@@ -56,6 +56,16 @@ def test_small_files_share_a_micro_batch(spark):
     assert log.count() == 150 and log.select("epoch").distinct().count() == 1
 
 
+def test_payloads_are_parsed_once_for_their_key(spark):
+    routes = spark.createDataFrame([("br", "gameTx", "nested_game_tx", True)], ROUTES)
+    columns = "s3_bucket string, s3_key string, line_no int, brand_key string, source_entity string, payload string, last_modified timestamp"
+    # made-up records; the last two are no objects
+    rows = [("b", "k", n, "br", "gameTx", text, None) for n, text in enumerate(['{"id":"7"}', '{"id":""}', '{"id":', "[7]"])]
+    keyed = _keyed_game_records(spark.createDataFrame(rows, columns).repartition(2), routes)
+    assert [row.external_id for row in keyed.collect()] == ["7"]
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_unreadable_file_is_recorded_and_loads_once_replaced(spark):
     scratch = tempfile.mkdtemp(prefix="keelson-stream-")
     root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
