@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -56,6 +57,28 @@ def test_small_files_share_a_micro_batch(spark):
     assert log.count() == 150 and log.select("epoch").distinct().count() == 1
 
 
+def _last_stage(spark) -> int:
+    context = spark.sparkContext
+    group = f"mark-{uuid.uuid4().hex}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    context.parallelize([1], 1).count()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    return max(stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+
+
+def test_many_small_files_take_few_tasks(spark):
+    scratch = tempfile.mkdtemp(prefix="keelson-stream-")
+    root, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "raw", "ckpt"))
+    for n in range(120):
+        _write(root, "lnd-br", KEY.format(b=f"b{n}"), [f'{{"id":"{n}"}}'], 1_700_000_000 + n)  # made-up records
+    before = _last_stage(spark)
+    ingest_stream(spark, root, sink, ckpt)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for stage in range(before + 1, _last_stage(spark))]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= 40
+
+
 def test_payloads_are_parsed_once_for_their_key(spark):
     routes = spark.createDataFrame([("br", "gameTx", "nested_game_tx", True)], ROUTES)
     columns = "s3_bucket string, s3_key string, line_no int, brand_key string, source_entity string, payload string, last_modified timestamp"
