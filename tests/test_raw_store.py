@@ -7,6 +7,7 @@ import shutil
 from keelson.operators.staging import append_batches
 from keelson.plans import staging_jobs
 from keelson.plans.context import Context
+from keelson.session import settings
 from keelson.sources import landed
 from keelson.sources.raw_store import RawStore
 
@@ -63,3 +64,15 @@ def test_staging_counts_only_lines_it_lacked(spark, tmp_path):
     assert {(r.batch_id, r.inserted) for r in append_batches(mapped, path).collect()} == {("x", 2), ("y", 0)}
     assert {(r.batch_id, r.inserted) for r in append_batches(mapped.filter("batch_id = 'x'"), path).collect()} == {("x", 0)}
     assert spark.read.parquet(path).count() == 5
+
+
+def test_a_long_listing_does_not_move_the_text_again(spark):
+    key = "raw/source_system=p/brand=br/entity=gameTx/run_type=incremental/date_field=createdDate/window_from=20260310T180000+0800/window_to=20260310T183000+0800/batch_id=b1/part-0001.jsonl.gz"
+    # a made-up record
+    lines = spark.createDataFrame([("lnd", key, 1, '{"id":"1"}')], "s3_bucket string, s3_key string, line_no int, line string")
+    listing = [("lnd", key, "e", 10, None)]
+    objects = spark.createDataFrame(listing, "s3_bucket string, s3_key string, e_tag string, size_bytes long, last_modified timestamp")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = landed.records_with_lineage(lines, objects)
+        assert [row.batch_id for row in records.collect()] == ["b1"]
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
