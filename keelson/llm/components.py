@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from keelson.session import materialize
 
-#: A node's links are dealt to so many tasks when they are joined with its centre.
-SHARES = 32
+#: The centres of nodes with more links are sent to the links, which else would meet in one task.
+MOST_LINKS = 1000
 
 
 def _star(links: DataFrame, keep: Column) -> DataFrame:
     """Link the chosen neighbours of every node, and the node itself, to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("centre"))
-    smallest = smallest.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    joined = links.withColumn("share", F.expr(f"int(pmod(xxhash64(other), {SHARES}))")).join(smallest, ["node", "share"])
+    smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("centre"), F.count(F.lit(1)).alias("n"))
+    large = F.broadcast(smallest.filter(f"n > {MOST_LINKS}").select("node", F.col("centre").alias("sent")))
+    small = smallest.filter(f"n <= {MOST_LINKS}").select("node", "centre")
+    known = links.join(large, "node", "left")
+    rest = known.filter("sent IS NULL").select("node", "other").join(small, "node")
+    joined = known.filter("sent IS NOT NULL").select("node", "other", F.col("sent").alias("centre")).unionByName(rest)
     moved = joined.filter(keep).select(F.col("other").alias("node"), F.col("centre").alias("other"))
     return moved.filter("node <> other")
 

@@ -31,6 +31,8 @@ SHINGLE = 5
 TREES, DEPTH, MIN_DEPTH = 20, 6, 3
 #: Shingles are counted in 2**COUNTER_BITS counters to tell rare ones from common ones.
 COUNTER_BITS = 18
+#: Rows to be joined are marked by the hash of their key in a table of so many bits.
+MARKS = 1 << 24
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -226,6 +228,21 @@ def _across_groups(texts: DataFrame, percent: int, window: int) -> DataFrame:
     return blocks.select("block", "row").distinct().unionByName(blocks.select("block", F.col("other").alias("row")))
 
 
+def _marked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a column ``likely``: false only where ``wanted`` certainly lacks the row's key.
+
+    The marks are a small table of fixed size, so texts that take no part in a
+    join need not be moved for it, however many keys there are.  The joins that
+    follow are sort-merge joins at any size: the lists of keys grow with the
+    corpus, so none of them is sent whole to every executor.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    bit = F.expr("shiftleft(1L, int(mark % 64))")
+    marks = wanted.select(mark.alias("mark")).groupBy(F.expr("mark div 64").alias("place")).agg(F.bit_or(bit).alias("bits"))
+    found = rows.withColumn("mark", mark).withColumn("place", F.expr("mark div 64")).join(F.broadcast(marks), "place", "left")
+    return found.withColumn("likely", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("mark", "place", "bits")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
@@ -247,22 +264,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> Da
 
     # The representative of a set is its row with the smallest id.
     identity = F.struct(F.coalesce(F.col("record.doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "row")
-    sets = sketched.filter("key IS NOT NULL").groupBy("key").agg(F.min(identity).alias("best"))
+    sets = sketched.filter("key IS NOT NULL").groupBy("key").agg(F.min(identity).alias("best"), F.count(F.lit(1)).alias("copies"))
     sets = materialize(sets, "shingle-sets")
-    chosen = sets.select(F.col("best.row").alias("row"))
+    copied = sets.filter("copies > 1").select("key", F.col("best.row").alias("chosen"))
+    signed = _marked(sketched.filter("key IS NOT NULL").select("row", "key", "signature"), copied, "key")
+    chosen = signed.filter("likely").join(copied.hint("merge"), "key", "left").filter("chosen IS NULL OR chosen = row")
+    chosen = chosen.select("row", "signature").unionByName(signed.filter("NOT likely").select("row", "signature"))
 
     def part(tree):
         return F.concat(F.unhex(F.lpad(F.hex(tree), 8, "0")), F.substring("signature", tree * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))
 
     parts = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), part)).alias("part")
-    forest = sketched.select("row", "signature").join(chosen, "row").select("row", parts)
+    forest = chosen.select("row", parts)
     ordered = forest.repartitionByRange("part", "row").sortWithinPartitions("part", "row")
     found = ordered.mapInArrow(_neighbours(window), "block long, row long, crowded boolean").distinct()
     candidates = materialize(found, "candidates")
 
+    def texts_of(rows: DataFrame) -> DataFrame:
+        texts = _marked(sketched.select("row", F.col("record.text").alias("text")), rows, "row")
+        return texts.filter("likely").drop("likely").join(rows.hint("merge"), "row")
+
     def confirmed(blocks: DataFrame) -> DataFrame:
-        texts = sketched.select("row", F.col("record.text").alias("text")).join(blocks.select("block", "row"), "row")
-        by_block = texts.repartition("block").sortWithinPartitions("block")
+        by_block = texts_of(blocks.select("block", "row")).repartition("block").sortWithinPartitions("block")
         return materialize(by_block.mapInArrow(_confirm(percent), "node long, other long"), "confirmed")
 
     links = confirmed(candidates)
@@ -270,19 +293,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, window: int = 256) -> Da
     crowded = candidates.filter("crowded").select("row").distinct()
     if not crowded.isEmpty():
         grouped = crowded.join(groups.withColumnRenamed("node", "row"), "row", "left")
-        texts = sketched.select("row", F.col("record.text").alias("text")).join(grouped, "row")
-        texts = texts.select("row", F.coalesce("component", "row").alias("component"), "text")
+        texts = texts_of(grouped.select("row", F.coalesce("component", "row").alias("component")))
         across = materialize(_across_groups(texts, percent, window), "across-groups")
         groups = components(links.unionByName(confirmed(across)))
 
     members = groups.join(sets.withColumn("node", F.col("best.row")), "node")
     firsts = members.groupBy("component").agg(F.min("best").alias("group_best"))
     linked = members.join(firsts, "component").select("key", "group_best")
-    labels = materialize(
-        sets.join(linked, "key", "left").select("key", F.coalesce("group_best", "best").alias("best")), "groups"
-    )
-    grouped = sketched.filter("key IS NOT NULL").join(labels, "key").select("record", "n_shingles", "row", "best")
-    alone = sketched.filter("key IS NULL").select("record", "n_shingles", "row", identity.alias("best"))
+    labels = sets.join(linked, "key", "left").filter("copies > 1 OR group_best IS NOT NULL")
+    labels = materialize(labels.select("key", F.coalesce("group_best", "best").alias("best")), "groups")
+    # Most sets have one row and no links; such a row is its own group and stays where it is.
+    marked = _marked(sketched.select("record", "n_shingles", "row", "key"), labels, "key")
+    grouped = marked.filter("likely").join(labels.hint("merge"), "key", "left")
+    grouped = grouped.select("record", "n_shingles", "row", F.coalesce("best", identity).alias("best"))
+    alone = marked.filter("NOT likely").select("record", "n_shingles", "row", identity.alias("best"))
     return grouped.unionByName(alone).select(
         "record",
         "n_shingles",

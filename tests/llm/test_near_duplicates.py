@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from keelson.llm import components as graph
 from keelson.llm import jobs, lsh_forest
 from keelson.llm.components import components
 from tests.llm.corpus import empty_documents, odd_documents, prose, save
@@ -95,3 +96,20 @@ def test_components_of_chains_stars_and_loops(spark):
     got = dict(tuple(r) for r in components(spark.createDataFrame(links, "node long, other long")).collect())
     expected = {n: 0 for n in range(301)} | {n: 900 for n in range(900, 1100)} | {2000: 2000, 2001: 2000}
     assert got == expected
+
+
+def test_centres_of_large_stars_are_sent_without_copying_nodes(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graph, "MOST_LINKS", 20)
+    links = [(n, 0) for n in range(1, 200)] + [(n, n + 1) for n in range(300, 310)] + [(199, 305)]
+    table = spark.createDataFrame(links, "node long, other long")
+    assert dict(tuple(r) for r in components(table).collect()) == {n: 0 for n in [*range(200), *range(300, 311)]}
+    graph._star(table, table.other > -1).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_only_rows_that_may_be_joined_are_marked(spark):
+    rows = spark.range(0, 5000).selectExpr("id AS row", "string(id) AS text")
+    marked = lsh_forest._marked(rows, spark.range(0, 5000, 100).selectExpr("id AS row"), "row")
+    likely = {r.row for r in marked.filter("likely").collect()}
+    assert marked.count() == 5000 and likely >= set(range(0, 5000, 100)) and len(likely) < 60
+    assert not lsh_forest._marked(rows, rows.select("row").limit(0), "row").filter("likely").count()
