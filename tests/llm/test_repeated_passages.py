@@ -56,6 +56,29 @@ def test_passages_equal_a_count_of_all_strings(spark, tmp_path, monkeypatch, com
     assert [got[i] for i in range(len(texts))] == plainly(texts)
 
 
+def test_few_strings_of_near_copies_are_counted_alone(spark, monkeypatch):
+    # Made-up copies of one text with an edit each.
+    rng = random.Random(8)
+    base, texts = "".join(rng.choices("abcdefgh ", k=1_500)), []
+    for _ in range(60):
+        place = rng.randrange(1_500)
+        texts.append(base[:place] + "".join(rng.choices("XYZ", k=12)) + base[place + 12 :])
+    monkeypatch.setattr(repeated_passages, "COMPARED_STRETCHES", 5)
+    settle, counts = repeated_passages._settled_in_runs, []
+
+    def counted(pieces):
+        settled, strings = settle(pieces)
+        counts.append((strings.count(), pieces.selectExpr("sum(strings)").first()[0]))
+        return settled, strings
+
+    monkeypatch.setattr(repeated_passages, "_settled_in_runs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_sha256 for r in repeated_passages.repeated_passages(docs).collect()}
+    assert [got[i] for i in range(60)] == [kept for *_, kept in plainly(texts)]
+    (alone, strings), = counts
+    assert 0 < alone < strings / 2
+
+
 def test_long_texts_are_read_in_lots(spark, monkeypatch):
     rng = random.Random(2)
     text = "".join(rng.choices("abcdefgh", k=5_000))
