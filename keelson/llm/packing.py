@@ -17,13 +17,14 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.session import materialize
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
 #: Words whose tokens a worker process remembers.
 REMEMBERED_WORDS = 500_000
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
@@ -90,10 +91,11 @@ def _encoder(tokenizer_json: str) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
-def _text_groups(texts: Iterable[str | None], characters: int = 2_000_000) -> Iterator[list[str]]:
+def _text_groups(texts: Iterable[pa.StringScalar], characters: int = 500_000) -> Iterator[list[str]]:
+    """The texts in order, taken out of their Arrow batch a few at a time."""
     group, size = [], 0
     for text in texts:
-        group.append(text or "")
+        group.append(text.as_py() or "")
         size += len(group[-1])
         if size > characters:
             yield group
@@ -101,30 +103,36 @@ def _text_groups(texts: Iterable[str | None], characters: int = 2_000_000) -> It
     yield group
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenize every whole text, add the end token, and cut what exceeds the capacity.
-
-    Returns one row per piece: doc_id, piece (from 0), start (tokens before it
-    in its document), length and ids_crc32 (of the ids as little-endian
-    unsigned 32-bit integers).  A null or empty text is a piece holding the end
-    token alone.  Repeated rows give repeated pieces.
-    """
+def _cut_pieces(tokenizer_json: str, capacity: int, end_id: int):
+    """Arrow mapper from doc_id and text to pieces; only a few texts at a time become Python objects."""
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         for batch in batches:
             rows = []
             encoded = (ids for group in _text_groups(batch["text"]) for ids in encoder.encode(group))
-            for doc_id, ids in zip(batch["doc_id"], encoded):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids += end
                 for piece, low in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[low : low + 4 * capacity]
                     rows.append((doc_id, piece, low // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            columns = list(zip(*rows)) or [[]] * len(PIECE)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, PIECE.types)], schema=PIECE)
+
+    return run
+
+
+def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """Tokenize every whole text, add the end token, and cut what exceeds the capacity.
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECE)
+    Returns one row per piece: doc_id, piece (from 0), start (tokens before it
+    in its document), length and ids_crc32 (of the ids as little-endian
+    unsigned 32-bit integers).  A null or empty text is a piece holding the end
+    token alone.  Repeated rows give repeated pieces.
+    """
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut_pieces(tokenizer_json, capacity, end_id), schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

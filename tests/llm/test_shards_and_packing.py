@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +114,21 @@ def test_words_are_tokenized_alike_alone_and_in_texts():
     assert got == [np.asarray(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
 
 
+def test_tokenizing_needs_less_memory_than_a_large_batch():
+    words = prose(7, 20_000).split()
+    texts = [" ".join(words[i % 9_000 :][:1_000]) for i in range(4_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4_000)), "text": texts})
+    del texts
+    cut = packing._cut_pieces(jobs.tokenizer_json(), 4096, 1)
+    assert sum(len(pieces) for pieces in cut([batch.slice(0, 20)])) >= 20
+    tracemalloc.start()
+    try:
+        assert sum(len(set(pieces["doc_id"].to_pylist())) for pieces in cut([batch])) == 4_000
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_mixture_meets_the_target_weights(spark, docs):
     sources = sorted(r.source for r in docs.select("source").distinct().collect())
     weights = spark.createDataFrame([(s, 1.0 + i % 3) for i, s in enumerate(sources)], "source string, weight double")
